@@ -45,6 +45,7 @@ def reconstructed(spark: SparkSession, tables_dir: str, *, carry: tuple = ()) ->
     """The reconstructed ledger (L), before its gate."""
     if carry:
         std = standardised_with_raw(spark, tables_dir).withColumn("keyed_commission", F.col("commission"))
+        std = std.select(*[c for c in std.columns if not c.startswith("raw_") or c in carry])
     else:
         std = standardised(spark, tables_dir)
     return reconstruct(std, carry=carry)
