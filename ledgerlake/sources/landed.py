@@ -26,13 +26,14 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def add_lineage(df: DataFrame, source_file: Column, load_time=None) -> DataFrame:
+def add_lineage(df: DataFrame, source_file: Column, load_time=None, extra: tuple = ()) -> DataFrame:
     """Append ``source_file``, its ``file_date`` and parts, and one load time per run.
 
     ``file_date`` is the ``yyyy-MM-dd`` before the name's final ``.csv`` and is
     NULL for undated or impossible names, so such rows are still kept.
     ``load_time`` fixes the ingestion stamp for repeatable runs; by default it
-    is the query's start time, equal on every row.
+    is the query's start time, equal on every row. ``extra`` columns of
+    ``df`` are kept after the lineage columns.
     """
     out = df.withColumn("source_file", source_file)
     out = out.withColumn("file_date", file_date_from_path(F.col("source_file")))
@@ -44,6 +45,7 @@ def add_lineage(df: DataFrame, source_file: Column, load_time=None) -> DataFrame
         F.month("file_date").alias("month"),
         F.dayofmonth("file_date").alias("day"),
         _load_time(load_time).alias("ingestion_timestamp"),
+        *extra,
     )
 
 
