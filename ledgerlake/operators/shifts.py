@@ -13,13 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.config import MONEY, MONEY_SUM, OUTFLOW_TYPE
+from ledgerlake.operators.ledger import TIEBREAK_COLUMNS
 
 # Position of a row by id inside a shift, with NULL ids below every id.
 _NULL_ID_ORDER = -(1 << 40)
 
 
 def id_order(id_col: str = "transaction_id") -> Column:
-    return F.coalesce(F.col(id_col).cast("long"), F.lit(_NULL_ID_ORDER))
+    """A row's position by id: NULL ids below every id; rows sharing an id are
+    ordered as in the ledger (see ``TIEBREAK_COLUMNS``), so the first and last
+    cash counts of a shift are repeatable."""
+    return F.struct(
+        F.coalesce(F.col(id_col).cast("long"), F.lit(_NULL_ID_ORDER)).alias("id"),
+        *[F.col(c) for c in TIEBREAK_COLUMNS],
+    )
 
 
 def wallet_day_positions(ledger: DataFrame, outflow_type: str = OUTFLOW_TYPE) -> DataFrame:
