@@ -24,6 +24,7 @@ anything else: opening - closing). Present values never change.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -179,6 +180,9 @@ def reconstruct_by_id_buckets(
     first_pass = keyed.withColumns(
         {"_rn": F.row_number().over(w1), "_cnt": F.count(F.lit(1)).over(w1_all), **_lags(w1, "_")}
     )
+    # Three branches read the first pass; keeping it avoids shuffling and
+    # sorting the whole ledger once per branch. Lost blocks are recomputed.
+    first_pass = first_pass.persist(StorageLevel.MEMORY_AND_DISK)
 
     # Rows with two predecessors inside their bucket: solved in place.
     inner = first_pass.where(F.col("_rn") >= 3)

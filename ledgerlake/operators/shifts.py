@@ -13,20 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.config import MONEY, MONEY_SUM, OUTFLOW_TYPE
-from ledgerlake.operators.ledger import TIEBREAK_COLUMNS
 
 # Position of a row by id inside a shift, with NULL ids below every id.
 _NULL_ID_ORDER = -(1 << 40)
 
 
 def id_order(id_col: str = "transaction_id") -> Column:
-    """A row's position by id: NULL ids below every id; rows sharing an id are
-    ordered as in the ledger (see ``TIEBREAK_COLUMNS``), so the first and last
-    cash counts of a shift are repeatable."""
-    return F.struct(
-        F.coalesce(F.col(id_col).cast("long"), F.lit(_NULL_ID_ORDER)).alias("id"),
-        *[F.col(c) for c in TIEBREAK_COLUMNS],
-    )
+    """A row's id as a sortable number, NULL ids below every id."""
+    return F.coalesce(F.col(id_col).cast("long"), F.lit(_NULL_ID_ORDER))
 
 
 def wallet_day_positions(ledger: DataFrame, outflow_type: str = OUTFLOW_TYPE) -> DataFrame:
@@ -36,6 +30,10 @@ def wallet_day_positions(ledger: DataFrame, outflow_type: str = OUTFLOW_TYPE) ->
     day and ``wallet_end`` the closing balance of its highest-ranked row, or 0
     when that row is flagged as a cash-out. Only rows with a branch and a date
     belong to a shift; a NULL wallet is a wallet of its own.
+
+    The cash counts of the wallet's first and last rows that day are kept with
+    their ids: within a wallet, ledger rank orders rows by id already, so every
+    key here is a plain number and the aggregation stays hash-based.
     """
     rows = ledger.where(F.col("branch_name").isNotNull() & F.col("date").isNotNull())
     end_value = F.when(F.col("is_cashout_row") == F.lit(True), F.lit(0).cast(MONEY)).otherwise(
@@ -49,9 +47,9 @@ def wallet_day_positions(ledger: DataFrame, outflow_type: str = OUTFLOW_TYPE) ->
         F.count_if(F.col("is_cashout_row") == F.lit(True)).alias("cashouts"),
         F.max("total_balance_after_transaction").alias("max_closing"),
         F.min(ido).alias("_first_id"),
-        F.min_by("cash_balance", ido).alias("_first_cash"),
+        F.min_by("cash_balance", "ranked").alias("_first_cash"),
         F.max(ido).alias("_last_id"),
-        F.max_by("cash_balance", ido).alias("_last_cash"),
+        F.max_by("cash_balance", "ranked").alias("_last_cash"),
         F.sum(F.when(F.col("transaction_type") == outflow_type, F.col("amount"))).alias("_external"),
         F.sum("commission").alias("_profit"),
     )
@@ -63,14 +61,19 @@ def shift_balanced(start_wallets: Column, start_cash: Column, end_wallets: Colum
 
 
 def branch_day_earnings(ledger: DataFrame, outflow_type: str = OUTFLOW_TYPE) -> DataFrame:
-    """Per shift: rows, opening and closing wallet and cash positions, outflow, profit, verdict."""
+    """Per shift: rows, opening and closing wallet and cash positions, outflow, profit, verdict.
+
+    ``cash_start`` and ``cash_end`` are the cash counts on the shift's rows
+    with the lowest and highest id (NULL ids lowest, NULL counts kept). Rows
+    sharing an id are ordered by wallet number, then by ledger rank.
+    """
     wallets = wallet_day_positions(ledger, outflow_type)
     shifts = wallets.groupBy("branch_name", "date").agg(
         F.sum("row_count").alias("transactions"),
         F.sum("wallet_start").cast(MONEY_SUM).alias("wallet_sum_start"),
-        F.min_by("_first_cash", "_first_id").alias("cash_start"),
+        F.min_by("_first_cash", F.struct("_first_id", "myphone")).alias("cash_start"),
         F.sum("wallet_end").cast(MONEY_SUM).alias("wallet_sum_end"),
-        F.max_by("_last_cash", "_last_id").alias("cash_end"),
+        F.max_by("_last_cash", F.struct("_last_id", "myphone")).alias("cash_end"),
         F.coalesce(F.sum("_external"), F.lit(0)).cast(MONEY_SUM).alias("external_sum"),
         F.sum("_profit").cast(MONEY_SUM).alias("profit"),
     )

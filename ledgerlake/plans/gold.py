@@ -6,8 +6,6 @@ dimensions that others read are gated first (drop gates remove rows).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,21 +26,64 @@ from ledgerlake.operators.shifts import branch_day_earnings as shift_earnings
 from ledgerlake.plans import stages
 
 
-@dataclass
 class GoldTables:
-    """The gold tables of one run, before (``*_pre``) and after their drop gates."""
-
-    ledger: DataFrame
-    branch_pre: DataFrame
-    branch: DataFrame
-    type_pre: DataFrame
-    type: DataFrame
-    date_pre: DataFrame
-    date: DataFrame
-    wallet_pre: DataFrame
-    wallet: DataFrame
-    customer_pre: DataFrame
-    customer: DataFrame
+    """The gold tables of one run, before (``*_pre``) and after their drop gates.
+
+    Each dimension is built when first used, so a query pays only for the
+    dimensions it reads.
+    """
+
+    def __init__(self, ledger: DataFrame, *, with_counts: bool = False):
+        self.ledger = ledger
+        self._with_counts = with_counts
+        self._cache: dict[str, DataFrame] = {}
+
+    def _get(self, name: str, make) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = make()
+        return self._cache[name]
+
+    @property
+    def branch_pre(self) -> DataFrame:
+        return self._get("branch_pre", lambda: dims.dim_branch(self.ledger))
+
+    @property
+    def branch(self) -> DataFrame:
+        return self._get("branch", lambda: expect_or_drop(self.branch_pre, R3_DIM_BRANCH))
+
+    @property
+    def type_pre(self) -> DataFrame:
+        return self._get("type_pre", lambda: dims.dim_transaction_type(self.ledger))
+
+    @property
+    def type(self) -> DataFrame:
+        return self._get("type", lambda: expect_or_drop(self.type_pre, R4_DIM_TRANSACTION_TYPE))
+
+    @property
+    def date_pre(self) -> DataFrame:
+        return self._get("date_pre", lambda: dims.dim_date(self.ledger))
+
+    @property
+    def date(self) -> DataFrame:
+        return self._get("date", lambda: expect_or_drop(self.date_pre, R5_DIM_DATE))
+
+    @property
+    def wallet_pre(self) -> DataFrame:
+        return self._get("wallet_pre", lambda: dims.dim_wallet(self.ledger, self.branch))
+
+    @property
+    def wallet(self) -> DataFrame:
+        return self._get("wallet", lambda: expect_or_drop(self.wallet_pre, R6_DIM_WALLET))
+
+    @property
+    def customer_pre(self) -> DataFrame:
+        if self._with_counts:
+            return self._get("customer_pre", lambda: dims.dim_customer_with_counts(self.ledger, self.branch))
+        return self._get("customer_pre", lambda: dims.dim_customer(self.ledger, self.branch))
+
+    @property
+    def customer(self) -> DataFrame:
+        return self._get("customer", lambda: expect_or_drop(self.customer_pre, R7_DIM_CUSTOMER))
 
     def fact_transactions_pre(self, match_branch: bool = False, keep=None) -> DataFrame:
         return facts.fact_transactions(
@@ -55,29 +96,8 @@ class GoldTables:
 
 
 def gold_tables(ledger: DataFrame, *, with_counts: bool = False) -> GoldTables:
-    """Build the dimensions from a (materialised) reconstructed ledger and gate them."""
-    branch_pre = dims.dim_branch(ledger)
-    branch = expect_or_drop(branch_pre, R3_DIM_BRANCH)
-    type_pre = dims.dim_transaction_type(ledger)
-    date_pre = dims.dim_date(ledger)
-    wallet_pre = dims.dim_wallet(ledger, branch)
-    if with_counts:
-        customer_pre = dims.dim_customer_with_counts(ledger, branch)
-    else:
-        customer_pre = dims.dim_customer(ledger, branch)
-    return GoldTables(
-        ledger=ledger,
-        branch_pre=branch_pre,
-        branch=branch,
-        type_pre=type_pre,
-        type=expect_or_drop(type_pre, R4_DIM_TRANSACTION_TYPE),
-        date_pre=date_pre,
-        date=expect_or_drop(date_pre, R5_DIM_DATE),
-        wallet_pre=wallet_pre,
-        wallet=expect_or_drop(wallet_pre, R6_DIM_WALLET),
-        customer_pre=customer_pre,
-        customer=expect_or_drop(customer_pre, R7_DIM_CUSTOMER),
-    )
+    """The gold tables over a (materialised) reconstructed ledger, built on first use."""
+    return GoldTables(ledger, with_counts=with_counts)
 
 
 def _gold(spark: SparkSession, tables_dir: str, **kw) -> GoldTables:

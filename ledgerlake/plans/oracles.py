@@ -47,9 +47,9 @@ ordered AS (
             OVER (PARTITION BY branch_name, date, myphone ORDER BY ranked DESC) AS w_end,
         row_number() OVER (PARTITION BY branch_name, date, myphone ORDER BY ranked) AS w_pos,
         first_value(cash_balance) OVER (PARTITION BY branch_name, date
-            ORDER BY transaction_id ASC NULLS FIRST, transaction_type ASC NULLS FIRST, amount ASC NULLS FIRST, customer_phone_number ASC NULLS FIRST, customer_name ASC NULLS FIRST, total_balance_after_transaction ASC NULLS FIRST, date ASC NULLS FIRST, commission ASC NULLS FIRST, branch_name ASC NULLS FIRST, cash_balance ASC NULLS FIRST, is_cashout_row ASC NULLS FIRST, source_file ASC NULLS FIRST) AS c_start,
+            ORDER BY transaction_id ASC NULLS FIRST, myphone ASC NULLS FIRST, ranked ASC) AS c_start,
         first_value(cash_balance) OVER (PARTITION BY branch_name, date
-            ORDER BY transaction_id DESC NULLS LAST, transaction_type DESC NULLS LAST, amount DESC NULLS LAST, customer_phone_number DESC NULLS LAST, customer_name DESC NULLS LAST, total_balance_after_transaction DESC NULLS LAST, date DESC NULLS LAST, commission DESC NULLS LAST, branch_name DESC NULLS LAST, cash_balance DESC NULLS LAST, is_cashout_row DESC NULLS LAST, source_file DESC NULLS LAST) AS c_end
+            ORDER BY transaction_id DESC NULLS LAST, myphone DESC NULLS LAST, ranked DESC) AS c_end
     FROM shift_rows
 ),
 wallet_day AS (
