@@ -55,15 +55,22 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ids on two or more landed lines: copies, files, wallets, and whether the copies agree."""
+    """Ids on two or more landed lines: copies, files, wallets, and whether the copies agree.
+
+    Ids are counted first with a plain hash aggregation of the id column
+    alone; the distinct counts then run only on the rows of repeated ids.
+    """
     raw = stages.raw_transactions(spark, tables_dir).where(F.col("transaction_id").isNotNull())
-    out = raw.groupBy("transaction_id").agg(
-        F.count(F.lit(1)).alias("copies"),
+    repeated = (
+        raw.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    )
+    rows = raw.join(repeated, "transaction_id", "inner")
+    return rows.groupBy("transaction_id").agg(
+        F.first("copies").alias("copies"),
         F.count_distinct("source_file").alias("files"),
         (F.count_distinct(F.struct(*LEDGER_COLUMNS)) == 1).alias("identical"),
         F.count_distinct("myphone").alias("wallets"),
     )
-    return out.where(F.col("copies") >= 2)
 
 
 def date_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:

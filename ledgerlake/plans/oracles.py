@@ -674,6 +674,37 @@ FROM broken b LEFT JOIN arrivals a ON b.source_file = a.path
 LEFT JOIN day_rows d ON d.arrival_date IS NOT DISTINCT FROM a.arrival_date
 GROUP BY a.arrival_date, b.rule_set, b.rule_no"""
 
+    q["customer_segments"] = L + """
+SELECT customer_phone_number, customer_name, branch_name, count(*) AS row_count,
+    CASE WHEN count(*) >= 2880 THEN 'VIP' ELSE 'Normal' END AS customer_segment
+FROM ledger GROUP BY ALL"""
+
+    q["shift_reconciliation"] = S + """
+SELECT branch_name, date, CAST(wallet_sum_start + cash_start AS DECIMAL(28,2)) AS opening_position,
+    CAST(wallet_sum_end + cash_end + external_sum AS DECIMAL(28,2)) AS closing_position,
+    CAST((wallet_sum_start + cash_start) - (wallet_sum_end + cash_end + external_sum) AS DECIMAL(28,2)) AS difference,
+    is_true_shift
+FROM shifts"""
+
+    named = []
+    for rule_set, policy, table, rules in [
+        ("R1", "fail", "std", R1_STANDARDISED), ("R2", "fail", "ledger", R2_RECONSTRUCTED),
+        ("R3", "drop", "branch_pre", R3_DIM_BRANCH), ("R4", "drop", "type_pre", R4_DIM_TRANSACTION_TYPE),
+        ("R5", "drop", "date_pre", R5_DIM_DATE), ("R6", "drop", "wallet_pre", R6_DIM_WALLET),
+        ("R7", "drop", "customer_pre", R7_DIM_CUSTOMER), ("R8", "drop", "fact_pre", R8_FACT_TRANSACTIONS),
+        ("R9", "fail", "daily_pre", R9_FACT_DAILY), ("R10", "fail", "daily_pre", R10_SHIFT_BALANCED),
+    ]:
+        for i, (name, sql) in enumerate(rules.items()):
+            named.append(
+                f"SELECT '{rule_set}' AS rule_set, {i + 1} AS rule_no, '{name}' AS rule_name, '{policy}' AS policy, "
+                f"count(*) AS checked, count(*) FILTER (WHERE NOT coalesce(({_duck(sql)}), FALSE)) AS failed "
+                f"FROM {table}"
+            )
+    q["expectation_report"] = G + (
+        "SELECT rule_set, CAST(rule_no AS INTEGER) AS rule_no, rule_name, policy, checked, failed FROM ("
+        + " UNION ALL ".join(named) + ")"
+    )
+
     q["streaming_daily_profit"] = q["branch_day_earnings"]
     return q
 
