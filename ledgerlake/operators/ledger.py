@@ -219,22 +219,38 @@ def reprice(df: DataFrame, schedule: FeeSchedule | None = None) -> DataFrame:
     return df.withColumn("commission", tiered_fee(F.col("transaction_type"), F.col("amount"), schedule))
 
 
+# Rows up to which one wallet's history is sorted in a single task.
+SINGLE_TASK_WALLET_ROWS = 2_000_000
+
+
+def largest_wallet_rows(df: DataFrame, wallet: str = "myphone") -> int:
+    """Row count of the busiest wallet: one hash aggregation over the wallet column."""
+    row = df.groupBy(wallet).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("_m")).first()
+    return int(row["_m"] or 0)
+
+
 def reconstruct(
     standardised: DataFrame,
     policy: LedgerPolicy | None = None,
     schedule: FeeSchedule | None = None,
     *,
-    method: str = "buckets",
+    method: str = "auto",
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    single_task_rows: int = SINGLE_TASK_WALLET_ROWS,
     carry: tuple = (),
 ) -> DataFrame:
     """The reconstructed ledger: ranks, openings, filled balances and amounts, repriced fees.
 
-    ``method`` is ``buckets`` (the distributed rebuild) or ``window`` (one
-    window per wallet); both give the same rows. ``carry`` names extra
-    columns passed through unchanged, such as the values before repair.
+    ``method`` is ``buckets`` (the distributed rebuild), ``window`` (one
+    window per wallet) or ``auto``: one window per wallet when the busiest
+    wallet has at most ``single_task_rows`` rows (measured with one
+    aggregation of the wallet column), else buckets. All give the same rows.
+    ``carry`` names extra columns passed through unchanged, such as the
+    values before repair.
     """
     rows = standardised.select(*STANDARDISED_COLUMNS, *carry)
+    if method == "auto":
+        method = "window" if largest_wallet_rows(rows) <= single_task_rows else "buckets"
     if method == "window":
         rebuilt = reconstruct_by_wallet_window(rows, policy, carry=tuple(carry))
     elif method == "buckets":
@@ -244,7 +260,8 @@ def reconstruct(
     return reprice(rebuilt, schedule)
 
 
-# The steps one at a time, for callers composing their own ledger job.
+# The steps one at a time, for callers composing their own ledger job. Each
+# sorts a wallet's whole history in one task; ``reconstruct`` does not.
 
 
 def add_ledger_sequence(df: DataFrame, wallet: str = "myphone", order: list[Column] | None = None) -> DataFrame:

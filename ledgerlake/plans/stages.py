@@ -16,9 +16,22 @@ from ledgerlake.sources.landed import raw_from_landed_lines
 from ledgerlake.sources.tables import ledger_lines
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    A small table stored as one row group is scanned by one task; spreading it
+    lets the cell parsing run on every core. Large inputs already have more
+    splits than cores and pass through untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_transactions(spark: SparkSession, tables_dir: str, load_time=None) -> DataFrame:
     """The raw ledger: every landed line under the fixed schema, with file lineage."""
-    return raw_from_landed_lines(ledger_lines(spark, tables_dir), load_time=load_time)
+    return raw_from_landed_lines(spread(ledger_lines(spark, tables_dir)), load_time=load_time)
 
 
 def standardised(spark: SparkSession, tables_dir: str) -> DataFrame:
