@@ -100,8 +100,14 @@ def gold_tables(ledger: DataFrame, *, with_counts: bool = False) -> GoldTables:
     return GoldTables(ledger, with_counts=with_counts)
 
 
-def _gold(spark: SparkSession, tables_dir: str, **kw) -> GoldTables:
-    return gold_tables(stages.materialize(stages.reconstructed(spark, tables_dir)), **kw)
+def _gold(spark: SparkSession, tables_dir: str, *, keep_ledger: bool = True, **kw) -> GoldTables:
+    """Gold tables over the ledger; ``keep_ledger`` persists it for queries reading it several times.
+
+    Dimensions alone read a few ledger columns, so they leave it unpersisted
+    and let column pruning drop the rebuild's unused outputs.
+    """
+    ledger = stages.reconstructed(spark, tables_dir)
+    return gold_tables(stages.materialize(ledger) if keep_ledger else ledger, **kw)
 
 
 def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,12 +131,12 @@ def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_wallet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wallet and branch pairs with prefix and branch key; unknown prefixes dropped."""
-    return _gold(spark, tables_dir).wallet
+    return _gold(spark, tables_dir, keep_ledger=False).wallet
 
 
 def dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers (phone, name, branch) with their VIP or Normal segment."""
-    return _gold(spark, tables_dir).customer
+    return _gold(spark, tables_dir, keep_ledger=False).customer
 
 
 def fact_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:

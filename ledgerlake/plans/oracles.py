@@ -705,6 +705,19 @@ FROM shifts"""
         + " UNION ALL ".join(named) + ")"
     )
 
+    q["amount_balance_mismatches"] = S + """
+, gaps AS (
+    SELECT branch_name, date, abs(CASE
+        WHEN transaction_type = 'receive' THEN total_balance_after_transaction - total_before
+        WHEN transaction_type IN ('send', 'external') THEN total_before - total_balance_after_transaction
+    END - amount) AS gap
+    FROM shift_rows
+)
+SELECT branch_name, CAST(date_trunc('month', date) AS DATE) AS month,
+    count(*) FILTER (WHERE gap IS NOT NULL) AS checked, count(*) FILTER (WHERE gap > 0) AS mismatched,
+    CAST(coalesce(sum(gap) FILTER (WHERE gap > 0), 0) AS DECIMAL(28,2)) AS difference
+FROM gaps GROUP BY ALL"""
+
     q["streaming_daily_profit"] = q["branch_day_earnings"]
     return q
 

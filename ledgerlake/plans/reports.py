@@ -583,3 +583,27 @@ def fact_coverage_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
         _money_sum0(F.when(F.col("_made") == 0, F.col("amount"))).alias("dropped_amount"),
         F.sum("_made").cast("long").alias("fact_rows"),
     )
+
+
+def amount_balance_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch and month: rows whose balance did not move by exactly their amount.
+
+    A credit should close at its opening plus the amount and a debit at its
+    opening minus it. No gate checks this, so rows can pass every rule and
+    still not add up; ``difference`` sums the absolute gaps. Rows of unknown
+    type, or missing the amount or either balance, are not checked.
+    """
+    rows = _shift_rows(stages.reconstructed(spark, tables_dir))
+    moved = F.when(
+        F.col("transaction_type") == "receive",
+        F.col("total_balance_after_transaction") - F.col("total_before"),
+    ).when(
+        F.col("transaction_type").isin("send", "external"),
+        F.col("total_before") - F.col("total_balance_after_transaction"),
+    )
+    gap = F.abs(moved - F.col("amount"))
+    return rows.groupBy("branch_name", _month().alias("month")).agg(
+        F.count_if(gap.isNotNull()).alias("checked"),
+        F.count_if(gap > 0).alias("mismatched"),
+        _money_sum0(F.when(gap > 0, gap)).alias("difference"),
+    )

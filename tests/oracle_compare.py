@@ -29,7 +29,7 @@ def _norm(v):
             return "nan"
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 9) if v != v.to_integral_value() or True else float(v)
+        return round(float(v), 9)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):

@@ -1,4 +1,4 @@
-"""Streaming jobs over files landing in rounds end equal to the batch results."""
+"""Streaming jobs over files landing at different times end equal to the batch results."""
 
 import os
 
@@ -12,8 +12,8 @@ from ledgerlake.streaming import jobs
 from ledgerlake.streaming.ingest import ingest_files
 
 
-def _land_round(root, rows, stamp):
-    """Land the rows' files; files new in this round get ``stamp`` as their arrival time."""
+def _land_files(root, rows, stamp):
+    """Land the rows' files; files new in this call get ``stamp`` as their arrival time."""
     before = {os.path.join(d, n) for d, _, names in os.walk(root) for n in names}
     write_landing(root, rows)
     for dirpath, _, names in os.walk(root):
@@ -31,10 +31,10 @@ def test_late_file_restates_later_shifts(spark, scratch):
     root, state, ckpt = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt"
     # The second day's files land first; the first day's file lands late and
     # holds lower ids, so the second day's openings and ranks must be restated.
-    _land_round(root, _rows_of("2024-01-08.csv"), 1_700_000_000)
+    _land_files(root, _rows_of("2024-01-08.csv"), 1_700_000_000)
     first = jobs.streaming_daily_profit(spark, root, state, ckpt, relative_paths=True)
     assert first.count() == 2
-    _land_round(root, GOLDEN, 1_700_100_000)
+    _land_files(root, GOLDEN, 1_700_100_000)
     final = jobs.streaming_daily_profit(spark, root, state, ckpt, relative_paths=True)
     batch = branch_day_earnings(reconstruct(standardize(raw_from_landed_lines(lines_df(spark)))))
     cols = batch.columns
@@ -44,9 +44,9 @@ def test_late_file_restates_later_shifts(spark, scratch):
 
 def test_incremental_refresh_publishes_like_full_refresh(spark, scratch):
     root, state, ckpt = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt"
-    _land_round(root, _rows_of("2024-01-07.csv"), 1_700_000_000)
+    _land_files(root, _rows_of("2024-01-07.csv"), 1_700_000_000)
     jobs.incremental_refresh(spark, root, state, ckpt, relative_paths=True)
-    _land_round(root, GOLDEN, 1_700_100_000)
+    _land_files(root, GOLDEN, 1_700_100_000)
     inc = {r.table_name: (r.status, r.row_count) for r in
            jobs.incremental_refresh(spark, root, state, ckpt, relative_paths=True).collect()}
     full = {r.table_name: (r.status, r.row_count) for r in
@@ -57,10 +57,10 @@ def test_incremental_refresh_publishes_like_full_refresh(spark, scratch):
 
 def test_ingest_takes_each_file_once_across_restarts(spark, scratch):
     root, raw, ckpt = f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/ckpt"
-    _land_round(root, _rows_of("2024-01-07.csv"), 1_700_000_000)
+    _land_files(root, _rows_of("2024-01-07.csv"), 1_700_000_000)
     ingest_files(spark, root, raw, ckpt, relative_paths=True)
     ingest_files(spark, root, raw, ckpt, relative_paths=True)
-    _land_round(root, GOLDEN, 1_700_100_000)
+    _land_files(root, GOLDEN, 1_700_100_000)
     ingest_files(spark, root, raw, ckpt, max_files_per_trigger=1, relative_paths=True)
     got = spark.read.parquet(raw)
     assert got.count() == len(GOLDEN)
