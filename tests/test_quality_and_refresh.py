@@ -39,6 +39,15 @@ def test_full_refresh_publishes_all_tables_on_clean_files(spark, scratch):
     }
 
 
+def test_partitioned_versions_read_back_whole(spark, scratch):
+    landing = f"{scratch}/landing"
+    write_landing(landing)
+    full_refresh(spark, landing, f"{scratch}/out", partition_by={"raw_transactions": ["year", "month"]})
+    raw = publish.read_published(spark, f"{scratch}/out", "raw_transactions")
+    assert raw.count() == 9
+    assert raw.where((F.col("year") == 2024) & (F.col("month") == 1)).count() == 9
+
+
 def test_failed_gate_keeps_previous_versions_and_skips_dependants(spark, scratch):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     write_landing(landing)
