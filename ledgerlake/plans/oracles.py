@@ -718,6 +718,25 @@ SELECT branch_name, CAST(date_trunc('month', date) AS DATE) AS month,
     CAST(coalesce(sum(gap) FILTER (WHERE gap > 0), 0) AS DECIMAL(28,2)) AS difference
 FROM gaps GROUP BY ALL"""
 
+    q["cash_count_gaps"] = S + """
+, moves AS (
+    SELECT branch_name, date, cash_balance,
+        row_number() OVER w AS pos,
+        first_value(cash_balance) OVER (PARTITION BY branch_name, date ORDER BY transaction_id ASC NULLS FIRST,
+            myphone ASC NULLS FIRST, ranked ASC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS start_count,
+        sum(CASE WHEN transaction_type = 'send' THEN coalesce(amount, 0)
+                 WHEN transaction_type = 'receive' THEN coalesce(-amount
+                     + CASE WHEN is_cashout_row THEN total_balance_after_transaction ELSE 0 END, 0)
+                 ELSE 0 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS moved
+    FROM shift_rows
+    WINDOW w AS (PARTITION BY branch_name, date ORDER BY transaction_id ASC NULLS FIRST, myphone ASC NULLS FIRST, ranked ASC)
+)
+SELECT branch_name, date, count(*) AS counts_checked,
+    count(*) FILTER (WHERE abs(cash_balance - (start_count + moved)) <> 0) AS counts_mismatched,
+    CAST(max(abs(cash_balance - (start_count + moved))) AS DECIMAL(28,2)) AS largest_gap
+FROM moves WHERE pos > 1 AND cash_balance IS NOT NULL AND start_count IS NOT NULL
+GROUP BY branch_name, date"""
+
     q["streaming_daily_profit"] = q["branch_day_earnings"]
     return q
 

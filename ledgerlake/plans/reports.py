@@ -607,3 +607,46 @@ def amount_balance_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame
         F.count_if(gap > 0).alias("mismatched"),
         _money_sum0(F.when(gap > 0, gap)).alias("difference"),
     )
+
+
+def cash_count_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shift: running cash counts between the first and last row against the cash moved so far.
+
+    The first row's count is the cash before it; a count on a later row is the
+    cash after it, which should equal the first count plus the cash the rows
+    up to and including it moved (send: plus amount; receive: minus amount,
+    plus the closing balance when the row empties the wallet into cash;
+    external: nothing). Rows are in shift order: id (NULLs first), then wallet
+    number, then ledger rank. One window per shift, whose size is one branch's
+    day.
+    """
+    rows = _shift_rows(stages.reconstructed(spark, tables_dir))
+    moved = (
+        F.when(F.col("transaction_type") == "send", F.col("amount"))
+        .when(
+            F.col("transaction_type") == "receive",
+            -F.col("amount")
+            + F.when(F.col("is_cashout_row") == F.lit(True), F.col("total_balance_after_transaction")).otherwise(0),
+        )
+        .otherwise(F.lit(0))
+    )
+    order = [
+        F.coalesce(F.col("transaction_id").cast("long"), F.lit(-(1 << 40))).asc(),
+        F.col("myphone").asc_nulls_first(),
+        F.col("ranked").asc(),
+    ]
+    shift = Window.partitionBy("branch_name", "date").orderBy(*order)
+    upto = shift.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = rows.select(
+        "branch_name", "date", "cash_balance",
+        F.row_number().over(shift).alias("_pos"),
+        F.first("cash_balance").over(shift.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_start"),
+        F.sum(F.coalesce(moved, F.lit(0))).over(upto).alias("_moved"),
+    )
+    later = counted.where((F.col("_pos") > 1) & F.col("cash_balance").isNotNull() & F.col("_start").isNotNull())
+    gap = F.abs(F.col("cash_balance") - (F.col("_start") + F.col("_moved")))
+    return later.groupBy("branch_name", "date").agg(
+        F.count(F.lit(1)).alias("counts_checked"),
+        F.count_if(gap != 0).alias("counts_mismatched"),
+        F.max(gap).cast(MONEY_SUM).alias("largest_gap"),
+    )
