@@ -609,7 +609,7 @@ def amount_balance_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-def cash_count_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cash_count_gaps(spark: SparkSession, tables_dir: str, bucket_width: int = 1 << 20) -> DataFrame:
     """Per shift: running cash counts between the first and last row against the cash moved so far.
 
     The first row's count is the cash before it; a count on a later row is the
@@ -617,8 +617,12 @@ def cash_count_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     up to and including it moved (send: plus amount; receive: minus amount,
     plus the closing balance when the row empties the wallet into cash;
     external: nothing). Rows are in shift order: id (NULLs first), then wallet
-    number, then ledger rank. One window per shift, whose size is one branch's
-    day.
+    number, then ledger rank.
+
+    The running sum is a prefix sum cut by id buckets of ``bucket_width``: each
+    (shift, bucket) is ordered and summed on its own, and a small table of
+    bucket totals per shift gives each bucket's starting offset, so a shift
+    holding a large share of all rows is still spread over many tasks.
     """
     rows = _shift_rows(stages.reconstructed(spark, tables_dir))
     moved = (
@@ -630,21 +634,41 @@ def cash_count_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .otherwise(F.lit(0))
     )
-    order = [
-        F.coalesce(F.col("transaction_id").cast("long"), F.lit(-(1 << 40))).asc(),
-        F.col("myphone").asc_nulls_first(),
-        F.col("ranked").asc(),
-    ]
-    shift = Window.partitionBy("branch_name", "date").orderBy(*order)
-    upto = shift.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = rows.select(
-        "branch_name", "date", "cash_balance",
-        F.row_number().over(shift).alias("_pos"),
-        F.first("cash_balance").over(shift.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_start"),
-        F.sum(F.coalesce(moved, F.lit(0))).over(upto).alias("_moved"),
-    )
-    later = counted.where((F.col("_pos") > 1) & F.col("cash_balance").isNotNull() & F.col("_start").isNotNull())
-    gap = F.abs(F.col("cash_balance") - (F.col("_start") + F.col("_moved")))
+    idk = F.coalesce(F.col("transaction_id").cast("long"), F.lit(-(1 << 40)))
+    rows = rows.select(
+        "branch_name", "date", "cash_balance", "myphone", "ranked",
+        idk.alias("_id"),
+        F.floor(idk / F.lit(bucket_width)).cast("long").alias("_bucket"),
+        F.coalesce(moved, F.lit(0)).alias("_moved"),
+    )
+    part = ["branch_name", "date", "_bucket"]
+    local = Window.partitionBy(*part).orderBy("_id", F.col("myphone").asc_nulls_first(), "ranked")
+    rows = rows.withColumns(
+        {
+            "_local_pos": F.row_number().over(local),
+            "_local_moved": F.sum("_moved").over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        }
+    )
+    totals = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"), F.sum("_moved").alias("_m"))
+    before = Window.partitionBy("branch_name", "date").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *part,
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_m_before"),
+    )
+    rows = rows.join(offsets, part).withColumns(
+        {
+            "_pos": F.col("_n_before") + F.col("_local_pos"),
+            "_running": F.col("_m_before") + F.col("_local_moved"),
+        }
+    )
+    starts = rows.where(F.col("_pos") == 1).select(
+        F.col("branch_name").alias("_b"), F.col("date").alias("_d"), F.col("cash_balance").alias("_start")
+    )
+    later = rows.where((F.col("_pos") > 1) & F.col("cash_balance").isNotNull())
+    later = later.join(starts, (later["branch_name"] == starts["_b"]) & (later["date"] == starts["_d"]))
+    later = later.where(F.col("_start").isNotNull())
+    gap = F.abs(F.col("cash_balance") - (F.col("_start") + F.col("_running")))
     return later.groupBy("branch_name", "date").agg(
         F.count(F.lit(1)).alias("counts_checked"),
         F.count_if(gap != 0).alias("counts_mismatched"),

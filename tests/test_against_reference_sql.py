@@ -22,3 +22,10 @@ def test_query_matches_reference_sql(spark, data_root, tables, name):
     spark.catalog.clearCache()
     assert not missing and not extra, (name, list(missing.items())[:2], list(extra.items())[:2])
     assert n_spark == n_duck
+
+
+def test_cash_count_prefix_sums_across_small_buckets(spark, data_root):
+    tables_dir = f"{data_root}/odd"
+    df = reports.cash_count_gaps(spark, tables_dir, bucket_width=7)
+    missing, extra, _, _ = compare(df, tables_dir, reference_sql()["cash_count_gaps"])
+    assert not missing and not extra
