@@ -60,14 +60,13 @@ def shift_balanced(start_wallets: Column, start_cash: Column, end_wallets: Colum
     return F.coalesce(start_wallets + start_cash == end_wallets + end_cash + outflow, F.lit(False))
 
 
-def branch_day_earnings(ledger: DataFrame, outflow_type: str = OUTFLOW_TYPE) -> DataFrame:
-    """Per shift: rows, opening and closing wallet and cash positions, outflow, profit, verdict.
+def earnings_from_positions(wallets: DataFrame) -> DataFrame:
+    """Roll wallet-day positions (see :func:`wallet_day_positions`) up to one row per shift.
 
     ``cash_start`` and ``cash_end`` are the cash counts on the shift's rows
     with the lowest and highest id (NULL ids lowest, NULL counts kept). Rows
     sharing an id are ordered by wallet number, then by ledger rank.
     """
-    wallets = wallet_day_positions(ledger, outflow_type)
     shifts = wallets.groupBy("branch_name", "date").agg(
         F.sum("row_count").alias("transactions"),
         F.sum("wallet_start").cast(MONEY_SUM).alias("wallet_sum_start"),
@@ -84,3 +83,8 @@ def branch_day_earnings(ledger: DataFrame, outflow_type: str = OUTFLOW_TYPE) ->
             F.col("external_sum"),
         ),
     )
+
+
+def branch_day_earnings(ledger: DataFrame, outflow_type: str = OUTFLOW_TYPE) -> DataFrame:
+    """Per shift: rows, opening and closing wallet and cash positions, outflow, profit, verdict."""
+    return earnings_from_positions(wallet_day_positions(ledger, outflow_type))
