@@ -8,6 +8,8 @@ data line of each file as text cells, named by ``source_file`` and
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,28 @@ def path_after_root(path_sql: str, root: str) -> Column:
     )
 
 
+def _glob_regex(pattern: str) -> tuple[str, str, str] | None:
+    """Split a glob into its literal leading folders, its file-name part and a regex for the rest.
+
+    Only ``*`` and ``?`` wildcards are translated (neither crosses a ``/``);
+    other glob syntax returns None.
+    """
+    if any(ch in pattern for ch in "[]{}\\"):
+        return None
+    parts = pattern.strip("/").split("/")
+    literal = []
+    for part in parts:
+        if "*" in part or "?" in part:
+            break
+        literal.append(part)
+    if len(literal) == len(parts):
+        return None
+    regex = "/".join(
+        "".join("[^/]*" if ch == "*" else "[^/]" if ch == "?" else re.escape(ch) for ch in part) for part in parts
+    )
+    return "/".join(literal), parts[-1], "^" + regex + "$"
+
+
 def raw_from_landed_files(
     spark: SparkSession,
     root: str,
@@ -73,14 +97,30 @@ def raw_from_landed_files(
     The schema is fixed and cells are matched by position; with the default
     permissive mode a cell that does not parse becomes NULL and the row is
     kept. ``relative_paths`` reports ``source_file`` relative to ``root``.
+
+    Files are found by a recursive listing of the pattern's literal leading
+    folder, which Spark runs in parallel when there are many folders, and
+    kept when their path below ``root`` matches the whole pattern; expanding
+    the glob itself would list every folder level on the driver, one by one.
     """
-    scan = (
+    reader = (
         spark.read.schema(LEDGER_SCHEMA)
         .option("header", True)
         .option("mode", mode)
         .option("enforceSchema", True)
-        .csv(f"{root.rstrip('/')}/{pattern}")
     )
+    base = root.rstrip("/")
+    parsed = _glob_regex(pattern)
+    if parsed is None:
+        scan = reader.csv(f"{base}/{pattern}")
+    else:
+        folder, name, regex = parsed
+        scan = (
+            reader.option("recursiveFileLookup", True)
+            .option("pathGlobFilter", name)
+            .csv(f"{base}/{folder}" if folder else base)
+        )
+        scan = scan.where(path_after_root("_metadata.file_path", base).rlike(regex))
     if relative_paths:
         path = path_after_root("_metadata.file_path", root)
     else:
