@@ -174,7 +174,7 @@ def gold_rule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         rule_report(gold.customer_pre, "R7", "drop", R7_DIM_CUSTOMER),
         rule_report(gold.fact_transactions_pre(), "R8", "drop", R8_FACT_TRANSACTIONS),
     ]
-    daily = gold.fact_daily_pre()
+    daily = stages.materialize(gold.fact_daily_pre())
     parts.append(rule_report(daily, "R9", "fail", R9_FACT_DAILY))
     parts.append(rule_report(daily, "R10", "fail", R10_SHIFT_BALANCED))
     out = parts[0]

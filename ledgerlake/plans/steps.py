@@ -44,7 +44,7 @@ def expectation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     std = stages.materialize(stages.standardised(spark, tables_dir))
     ledger = stages.materialize(stages.reconstruct_from(std))
     gold = gold_tables(ledger)
-    daily = gold.fact_daily_pre()
+    daily = stages.materialize(gold.fact_daily_pre())
     tables = {
         "R1": std,
         "R2": ledger,
