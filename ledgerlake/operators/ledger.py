@@ -376,8 +376,8 @@ def full_depth_reconstruct(
     its newly filled rows are counted in one action; the loop ends at zero.
     """
     policy = policy or LedgerPolicy()
-    rows = standardised.select(*STANDARDISED_COLUMNS, *carry)
-    state = _materialize_pass(reconstruct_by_id_buckets(rows, policy, wallet, bucket_width=bucket_width, carry=carry))
+    first = reconstruct(standardised, policy, schedule, bucket_width=bucket_width, carry=carry)
+    state = _materialize_pass(first)
     while True:
         nxt = _materialize_pass(_pass_on_ranked(state, policy, wallet, rank_bucket, carry))
         filled = (
