@@ -74,15 +74,19 @@ def ordinal_keys(
     columns: list[str],
     key: str,
     *,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-    rows_per_range: int = ROWS_PER_RANGE,
-    samples_per_range: int = SAMPLES_PER_RANGE,
+    single_task_rows: int | None = None,
+    rows_per_range: int | None = None,
+    samples_per_range: int | None = None,
 ) -> DataFrame:
     """Add ``key``: 1..n over the distinct rows of ``df`` ordered by ``columns`` ascending, NULLs first.
 
     The rows must be distinct in ``columns``. The input is persisted and
-    counted once to pick the strategy.
+    counted once to pick the strategy. Unset sizes take this module's
+    defaults at call time.
     """
+    single_task_rows = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+    rows_per_range = ROWS_PER_RANGE if rows_per_range is None else rows_per_range
+    samples_per_range = SAMPLES_PER_RANGE if samples_per_range is None else samples_per_range
     order = [F.col(c).asc_nulls_first() for c in columns]
     rows = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = rows.count()

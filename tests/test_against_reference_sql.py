@@ -29,3 +29,16 @@ def test_cash_count_prefix_sums_across_small_buckets(spark, data_root):
     df = reports.cash_count_gaps(spark, tables_dir, bucket_width=7)
     missing, extra, _, _ = compare(df, tables_dir, reference_sql()["cash_count_gaps"])
     assert not missing and not extra
+
+
+@pytest.mark.parametrize("name", ["dim_customer", "dim_wallet", "fact_transactions"])
+def test_keys_numbered_by_ranges_match_reference_sql(spark, data_root, monkeypatch, name):
+    from ledgerlake.operators import keys
+
+    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", 20)
+    monkeypatch.setattr(keys, "ROWS_PER_RANGE", 60)
+    monkeypatch.setattr(keys, "SAMPLES_PER_RANGE", 10)
+    tables_dir = f"{data_root}/odd"
+    missing, extra, _, _ = compare(QUERIES[name](spark, tables_dir), tables_dir, reference_sql()[name])
+    spark.catalog.clearCache()
+    assert not missing and not extra
