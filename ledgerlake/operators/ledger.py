@@ -128,17 +128,23 @@ def reconstruct_by_wallet_window(
     wallet: str = "myphone",
     order: list[Column] | None = None,
     carry: tuple = (),
+    rank_base: str | None = None,
 ) -> DataFrame:
     """The rebuild with one window per wallet.
 
     Simple and exact, but a wallet's whole history is sorted in one task, so
     a hot wallet bounds the job. Used for small inputs and as the reference
-    the distributed rebuild is tested against.
+    the distributed rebuild is tested against. ``rank_base`` names a column
+    holding, per wallet, the number of ledger rows before the given ones
+    (for rebuilding only the tail of a ledger); ranks start after it.
     """
     policy = policy or LedgerPolicy()
     order = order or ledger_order()
     w = Window.partitionBy(wallet).orderBy(*order)
-    out = df.withColumn("ranked", F.row_number().over(w)).withColumns(_lags(w, "_"))
+    rank = F.row_number().over(w)
+    if rank_base:
+        rank = rank + F.col(rank_base)
+    out = df.withColumn("ranked", rank.cast("int")).withColumns(_lags(w, "_"))
     out = _solve_rows(out, policy, F.col("ranked") == 1, F.col("ranked") == 2, "_")
     return out.select(*STANDARDISED_COLUMNS, "ranked", "total_before", *carry)
 
@@ -151,6 +157,7 @@ def reconstruct_by_id_buckets(
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
     order: list[Column] | None = None,
     carry: tuple = (),
+    rank_base: str | None = None,
 ) -> DataFrame:
     """The rebuild with each wallet cut into id buckets of ``bucket_width`` ids.
 
@@ -161,10 +168,12 @@ def reconstruct_by_id_buckets(
     order that table per wallet, solve the first two rows of each bucket from
     it and derive each bucket's rank offset; add the offsets to the other rows
     with an equi-join on the bucket, which keeps their partitioning.
+    ``rank_base`` is as in :func:`reconstruct_by_wallet_window`.
     """
     policy = policy or LedgerPolicy()
     order = order or ledger_order(id_col)
     idc = F.col(id_col)
+    base = F.col(rank_base) if rank_base else F.lit(0)
     keyed = df.withColumns(
         {
             "_wnull": F.col(wallet).isNull(),
@@ -190,7 +199,7 @@ def reconstruct_by_id_buckets(
 
     # First and last two rows of every bucket, ordered per wallet.
     edges = first_pass.where((F.col("_rn") <= 2) | (F.col("_rn") >= F.col("_cnt") - 1)).select(
-        *STANDARDISED_COLUMNS, *carry, "_wkey", "_wnull", "_bucket", "_rn", "_cnt"
+        *STANDARDISED_COLUMNS, *carry, "_wkey", "_wnull", "_bucket", "_rn", "_cnt", base.alias("_base")
     )
     w2 = Window.partitionBy("_wkey", "_wnull").orderBy(F.col("_bucket"), *order)
     w2_run = w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -203,10 +212,10 @@ def reconstruct_by_id_buckets(
     )
     edges = edges.withColumn("_offset", F.col("_rows_through") - F.col("_cnt"))
     heads = edges.where(F.col("_rn") <= 2)
-    heads = _solve_rows(heads, policy, F.col("_pos") == 1, F.col("_pos") == 2, "_e")
-    heads = heads.withColumn("ranked", (F.col("_offset") + F.col("_rn")).cast("int"))
+    heads = heads.withColumn("ranked", (F.col("_base") + F.col("_offset") + F.col("_rn")).cast("int"))
+    heads = _solve_rows(heads, policy, F.col("ranked") == 1, F.col("ranked") == 2, "_e")
 
-    offsets = edges.where(F.col("_rn") == 1).select(*part, "_offset")
+    offsets = edges.where(F.col("_rn") == 1).select(*part, (F.col("_offset") + F.col("_base")).alias("_offset"))
     inner = inner.join(offsets, part, "inner").withColumn(
         "ranked", (F.col("_offset") + F.col("_rn")).cast("int")
     )
@@ -238,6 +247,7 @@ def reconstruct(
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
     single_task_rows: int = SINGLE_TASK_WALLET_ROWS,
     carry: tuple = (),
+    rank_base: str | None = None,
 ) -> DataFrame:
     """The reconstructed ledger: ranks, openings, filled balances and amounts, repriced fees.
 
@@ -246,15 +256,19 @@ def reconstruct(
     wallet has at most ``single_task_rows`` rows (measured with one
     aggregation of the wallet column), else buckets. All give the same rows.
     ``carry`` names extra columns passed through unchanged, such as the
-    values before repair.
+    values before repair. ``rank_base`` rebuilds a ledger's tail (see
+    :func:`reconstruct_by_wallet_window`).
     """
-    rows = standardised.select(*STANDARDISED_COLUMNS, *carry)
+    extra = (rank_base,) if rank_base else ()
+    rows = standardised.select(*STANDARDISED_COLUMNS, *carry, *extra)
     if method == "auto":
         method = "window" if largest_wallet_rows(rows) <= single_task_rows else "buckets"
     if method == "window":
-        rebuilt = reconstruct_by_wallet_window(rows, policy, carry=tuple(carry))
+        rebuilt = reconstruct_by_wallet_window(rows, policy, carry=tuple(carry), rank_base=rank_base)
     elif method == "buckets":
-        rebuilt = reconstruct_by_id_buckets(rows, policy, bucket_width=bucket_width, carry=tuple(carry))
+        rebuilt = reconstruct_by_id_buckets(
+            rows, policy, bucket_width=bucket_width, carry=tuple(carry), rank_base=rank_base
+        )
     else:
         raise ValueError(f"unknown method {method!r}")
     return reprice(rebuilt, schedule)

@@ -12,10 +12,10 @@ from ledgerlake.streaming import jobs
 from ledgerlake.streaming.ingest import ingest_files
 
 
-def _land_files(root, rows, stamp):
+def _land_files(root, rows, stamp, files=None):
     """Land the rows' files; files new in this call get ``stamp`` as their arrival time."""
     before = {os.path.join(d, n) for d, _, names in os.walk(root) for n in names}
-    write_landing(root, rows)
+    write_landing(root, rows, files)
     for dirpath, _, names in os.walk(root):
         for n in names:
             path = os.path.join(dirpath, n)
@@ -65,3 +65,37 @@ def test_ingest_takes_each_file_once_across_restarts(spark, scratch):
     got = spark.read.parquet(raw)
     assert got.count() == len(GOLDEN)
     assert got.select("source_file").distinct().count() == 3
+
+
+def test_late_row_inside_a_long_ledger_rebuilds_only_its_tail(spark, scratch):
+    from ledgerlake.streaming.state import BatchStore, ledger_state
+
+    # A made-up wallet; id 5 is keyed late into a re-entry file.
+    rows = [
+        f"{i},{t},{a},01011111111,Amal,{c},2024-01-07 09:{i:02d}:00,5.00,01000000001,East,{cash},false"
+        for i, t, a, c, cash in [
+            (1, "receive", "100.00", "100.00", "1000.00"),
+            (2, "receive", "50.00", "", ""),
+            (3, "send", "20.00", "130.00", ""),
+            (4, "receive", "10.00", "140.00", ""),
+            (5, "send", "", "120.00", ""),
+            (6, "receive", "30.00", "", ""),
+            (7, "send", "5.00", "145.00", "1000.00"),
+        ]
+    ]
+    early = {str(i): "ledgers/east/2024/txn_2024-01-07.csv" for i in (1, 2, 3, 4, 6, 7)}
+    late = {"5": "ledgers/east/2024/reentry_00001_2024-01-07.csv"}
+    root, state, ckpt = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt"
+    _land_files(root, [r for r in rows if not r.startswith("5,")], 1_700_000_000, early)
+    jobs.streaming_daily_profit(spark, root, state, ckpt, relative_paths=True)
+    _land_files(root, [r for r in rows if r.startswith("5,")], 1_700_100_000, late)
+    final = jobs.streaming_daily_profit(spark, root, state, ckpt, relative_paths=True)
+    lines = lines_df(spark, rows, early | late)
+    batch_ledger = reconstruct(standardize(raw_from_landed_lines(lines)))
+    store = BatchStore(spark, state)
+    stored = ledger_state(store, store.committed()).select(*batch_ledger.columns).drop("ingestion_timestamp")
+    expected = batch_ledger.drop("ingestion_timestamp")
+    assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+    batch = branch_day_earnings(batch_ledger)
+    assert final.select(*batch.columns).exceptAll(batch).count() == 0
+    assert batch.exceptAll(final.select(*batch.columns)).count() == 0
