@@ -42,3 +42,19 @@ def test_keys_numbered_by_ranges_match_reference_sql(spark, data_root, monkeypat
     missing, extra, _, _ = compare(QUERIES[name](spark, tables_dir), tables_dir, reference_sql()[name])
     spark.catalog.clearCache()
     assert not missing and not extra
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_rule_failures_by_arrival_day_match_reference_sql(spark, data_root, tables):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.plans import stages
+
+    tables_dir = f"{data_root}/{tables}"
+    arrivals = spark.read.parquet(f"{tables_dir}/landing_files.parquet").select(
+        "path", F.to_date("arrived_at").alias("arrival_date")
+    )
+    std = stages.standardised(spark, tables_dir)
+    df = silver.rule_failures_by_arrival_batch(std, stages.reconstruct_from(std), arrivals)
+    missing, extra, _, _ = compare(df, tables_dir, reference_sql()["rule_failures_by_arrival"])
+    assert not missing and not extra
