@@ -99,3 +99,17 @@ def test_late_row_inside_a_long_ledger_rebuilds_only_its_tail(spark, scratch):
     batch = branch_day_earnings(batch_ledger)
     assert final.select(*batch.columns).exceptAll(batch).count() == 0
     assert batch.exceptAll(final.select(*batch.columns)).count() == 0
+
+
+def test_a_replayed_micro_batch_takes_effect_once(spark, scratch):
+    from ledgerlake.streaming.state import BatchStore
+
+    store = BatchStore(spark, f"{scratch}/state")
+    handle = jobs.daily_profit_batch(store)
+    raw = raw_from_landed_lines(lines_df(spark))
+    handle(raw, 0)
+    first = store.read("earnings", store.committed())
+    rows = sorted(tuple(r) for r in first.collect())
+    handle(raw, 0)
+    assert store.committed() == 0
+    assert sorted(tuple(r) for r in store.read("earnings", store.committed()).collect()) == rows
