@@ -48,10 +48,6 @@ class WordEndMerges:
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([vocab[a + b] for a, b in pairs])
-        # A few merged symbols also take part in pairs of a lower rank, which then come before the merge's other occurrences.
-        first_use = np.full(self.size, len(pairs))
-        np.minimum.at(first_use, [vocab[s] for pair in pairs for s in pair], np.repeat(np.arange(len(pairs)), 2))
-        self.one_at_a_time = first_use[self.merged] < np.arange(len(pairs))
         self.inner = np.array([vocab[s] for s in _byte_symbols()])
         self.last = np.array([vocab[s + end] for s in _byte_symbols()])
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
@@ -96,8 +92,6 @@ class WordEndMerges:
             run = np.concatenate([[True], np.diff(hit) > 1])
             first = np.maximum.accumulate(np.where(run, hit, 0))
             hit = hit[(hit - first) % 2 == 0]
-            again = np.concatenate([[False], owner[hit][1:] == owner[hit][:-1]])
-            hit = hit[~(again & self.one_at_a_time[rank[hit]])]
             symbols[hit] = self.merged[rank[hit]]
             left -= np.bincount(owner[hit], minlength=len(left))
             keep = np.repeat(best < none, sizes)  # finished sequences leave the array
