@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import license_scan, link_trust, maxscore, mixing, packing, quality_votes, token_counts
+from ledgerlake.llm import language_model, license_scan, link_trust, maxscore, mixing, packing, quality_votes, token_counts, toxicity
 from ledgerlake.sources.tables import load_table
 
 URL_RULES = [
@@ -39,6 +39,23 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.token_counts(load_table(spark, tables_dir, "documents"), _vocabulary("word_bpe_49k.json"))
 
 
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a language model of the corpus, a tenth of it held out."""
+    held_out = toxicity.hash_fold(F.col("doc_id"), 10) == 0
+    scores = language_model.score_texts(load_table(spark, tables_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from labels outside one held-out fold."""
+    docs = load_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = toxicity.hash_fold(F.col("doc_id"), 4) == 2
+    model = toxicity.fit_toxicity(docs, load_table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.toxicity_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "is_toxic"
+    )
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents' tokens packed into sequences of 2048."""
     return packing.pack(load_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
