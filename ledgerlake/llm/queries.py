@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import language_model, license_scan, link_trust, maxscore, mixing, packing, quality_votes, token_counts, toxicity
+from ledgerlake.llm import language_model, license_scan, link_trust, maxscore, mixing, ngram_join, packing, quality_votes, token_counts, toxicity
 from ledgerlake.sources.tables import load_table
 
 URL_RULES = [
@@ -34,6 +34,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_votes.quality(load_table(spark, tables_dir, "documents"))
 
 
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of documents that share 85 in 100 of their four-word sequences."""
+    return ngram_join.similar_documents(load_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact tokens per document, and which exceed a context of 2048 tokens."""
     return token_counts.token_counts(load_table(spark, tables_dir, "documents"), _vocabulary("word_bpe_49k.json"))
