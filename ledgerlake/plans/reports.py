@@ -191,8 +191,7 @@ def branch_profit_forecast(spark: SparkSession, tables_dir: str, horizon_days: i
     """Expected daily profit per branch for the ``horizon_days`` after its last shift.
 
     A seasonal mean: for each weekday, the mean profit of the branch's last
-    ``weeks`` shifts on that weekday, scaled by the ratio of the branch's
-    last-quarter mean daily profit to its mean over the weekday sample window.
+    ``weeks`` shifts on that weekday.
     Weekdays without history forecast the branch's recent overall mean.
     """
     e = _earnings(spark, tables_dir).select("branch_name", "date", "profit")

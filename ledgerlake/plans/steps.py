@@ -66,7 +66,8 @@ def expectation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fingerprint(name: str, df: DataFrame) -> DataFrame:
     """Row count and an order-independent checksum of a table's rows."""
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    # Hashing skips NULLs, so which values are NULL is hashed as well.
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns])
     return df.agg(
         F.lit(name).alias("table_name"),
         F.count(F.lit(1)).alias("row_count"),

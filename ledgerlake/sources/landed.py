@@ -61,6 +61,23 @@ def path_after_root(path_sql: str, root: str) -> Column:
     )
 
 
+def path_below(spark: SparkSession, root: str) -> Column:
+    """The scanned file's path below ``root``, however the root is spelled.
+
+    Spark reports files by their full address; scheme and host are left out of
+    the comparison. A file outside the root raises an error, since it would
+    otherwise be lost without a trace.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    found = F.regexp_replace("_metadata.file_path", r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
+    below = F.raise_error(F.concat(F.lit("landed file outside the landing root: "), found)).cast("string")
+    for folder in {uri.getPath().rstrip("/") + "/", uri.getRawPath().rstrip("/") + "/"}:
+        below = F.when(found.startswith(folder), F.substring(found, len(folder) + 1, 1 << 30)).otherwise(below)
+    return below
+
+
 def _glob_regex(pattern: str) -> tuple[str, str, str] | None:
     """Split a glob into its literal leading folders, its file-name part and a regex for the rest.
 
@@ -120,9 +137,9 @@ def raw_from_landed_files(
             .option("pathGlobFilter", name)
             .csv(f"{base}/{folder}" if folder else base)
         )
-        scan = scan.where(path_after_root("_metadata.file_path", base).rlike(regex))
+        scan = scan.where(path_below(spark, root).rlike(regex))
     if relative_paths:
-        path = path_after_root("_metadata.file_path", root)
+        path = path_below(spark, root)
     else:
         path = F.col("_metadata.file_path")
     return add_lineage(scan, path, load_time)

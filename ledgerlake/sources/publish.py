@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,10 +57,13 @@ def record(spark: SparkSession, output: str, table: str, version: str, status: s
 
 
 def manifest(spark: SparkSession, output: str) -> DataFrame:
+    """What has been recorded so far; empty before the first record, while any other read error is raised."""
     path = f"{_root(output)}/_manifest"
     try:
         return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
@@ -82,6 +86,15 @@ def read_published(spark: SparkSession, output: str, table: str) -> DataFrame |
     return spark.read.parquet(version_path(output, table, version))
 
 
+def register_published(spark: SparkSession, output: str) -> list[str]:
+    """Make every published table a view of its own name, for SQL across them; returns the names."""
+    done = manifest(spark, output).where(F.col("status") == "published").select("table_name").distinct()
+    names = sorted(r["table_name"] for r in done.collect())
+    for name in names:
+        read_published(spark, output, name).createOrReplaceTempView(name)
+    return names
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (a staged version whose gate failed)."""
     jvm = spark.sparkContext._jvm

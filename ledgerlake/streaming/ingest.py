@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.config import LANDING_PATTERN, LEDGER_SCHEMA
-from ledgerlake.sources.landed import add_lineage, path_after_root
+from ledgerlake.sources.landed import add_lineage, path_below
 
 # Files older than the newest seen file by more than this are still taken.
 _MAX_FILE_AGE = "36500d"
@@ -42,7 +42,7 @@ def raw_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     scan = reader.csv(f"{landing_root.rstrip('/')}/{pattern}")
-    path = path_after_root("_metadata.file_path", landing_root) if relative_paths else F.col("_metadata.file_path")
+    path = path_below(spark, landing_root) if relative_paths else F.col("_metadata.file_path")
     if with_arrival:
         scan = scan.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
         return add_lineage(scan, path, extra=("arrived_at",))

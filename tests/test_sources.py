@@ -3,9 +3,12 @@
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledger_rows import GOLDEN, HEADER, lines_df, write_landing
+from ledgerlake.plans.refresh import full_refresh
+from ledgerlake.sources import publish
 from ledgerlake.sources.landed import _glob_regex, raw_from_landed_files, raw_from_landed_lines
 
 
@@ -48,3 +51,28 @@ def test_glob_translation():
     assert (folder, name) == ("ledgers", "*.csv")
     assert regex == r"^ledgers/[^/]*/[^/]*/[^/]*\.csv$"
     assert _glob_regex("ledgers/{a,b}/*.csv") is None
+
+
+def test_every_spelling_of_the_landing_root_gives_all_rows(spark, scratch):
+    root = f"{scratch}/landing"
+    write_landing(root, GOLDEN)
+    rows = [sorted(r.source_file for r in raw_from_landed_files(spark, spelled, relative_paths=True).collect())
+            for spelled in (root, f"file:{root}", f"file://{root}", f"{scratch}/./landing/")]
+    assert len(rows[0]) == len(GOLDEN) and all(r == rows[0] for r in rows)
+
+
+def test_unreadable_manifest_is_not_taken_for_an_empty_one(spark, scratch):
+    os.makedirs(f"{scratch}/out/_manifest")
+    with open(f"{scratch}/out/_manifest/part-0.parquet", "w", encoding="utf-8") as f:
+        f.write("deliberately not a Parquet file")
+    with pytest.raises(Exception):
+        publish.manifest(spark, f"{scratch}/out").count()
+    assert publish.manifest(spark, f"{scratch}/none").count() == 0
+
+
+def test_published_tables_join_in_sql(spark, scratch):
+    write_landing(f"{scratch}/landing", GOLDEN)
+    full_refresh(spark, f"{scratch}/landing", f"{scratch}/tables", relative_paths=True)
+    assert {"fact_transactions", "dim_wallet"} <= set(publish.register_published(spark, f"{scratch}/tables"))
+    fact, joined = (spark.sql(f"SELECT count(*) FROM fact_transactions {j}").first()[0] for j in ("", "JOIN dim_wallet USING (wallet_key)"))
+    assert fact == joined > 0

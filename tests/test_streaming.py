@@ -3,11 +3,12 @@
 import os
 
 from ledger_rows import GOLDEN, GOLDEN_FILES, lines_df, write_landing
+from ledgerlake.config import LEDGER_COLUMNS
 from ledgerlake.operators.cleaning import standardize
 from ledgerlake.operators.ledger import reconstruct
 from ledgerlake.operators.shifts import branch_day_earnings
 from ledgerlake.plans.refresh import full_refresh
-from ledgerlake.sources.landed import raw_from_landed_lines
+from ledgerlake.sources.landed import raw_from_landed_files, raw_from_landed_lines
 from ledgerlake.streaming import jobs
 from ledgerlake.streaming.ingest import ingest_files
 
@@ -113,3 +114,45 @@ def test_a_replayed_micro_batch_takes_effect_once(spark, scratch):
     handle(raw, 0)
     assert store.committed() == 0
     assert sorted(tuple(r) for r in store.read("earnings", store.committed()).collect()) == rows
+
+
+def _replayed(spark, scratch, batches):
+    """Land the batches one after the other; after each, the stream must equal the batch result so far."""
+    root, state, ckpt = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt"
+    for i, rows in enumerate(batches):
+        path = f"{root}/ledgers/a/2024/txn_2024-01-{i + 1:02d}.csv"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("\n".join([",".join(LEDGER_COLUMNS), *rows]) + "\n")
+        os.utime(path, (1_700_000_000 + i * 1000,) * 2)
+        final = jobs.streaming_daily_profit(spark, root, state, ckpt, relative_paths=True)
+        ledger = reconstruct(standardize(raw_from_landed_files(spark, root)))
+        batch = branch_day_earnings(ledger)
+        cols = batch.columns
+        assert final.select(*cols).exceptAll(batch).count() == 0
+        assert batch.exceptAll(final.select(*cols)).count() == 0
+
+
+# Rows made up for these tests: id, type, amount, phone, name, closing, time, fee, wallet, branch, cash, cash-out.
+def _row(tid, kind, amount, closing, day, fee):
+    return f"{tid},{kind},{amount},01012345678,Test Person,{closing},2024-02-{day:02d} 10:00:00,{fee},01000000001,Alpha,,false"
+
+
+def test_new_shift_with_a_fee_keyed_too_high_is_kept(spark, scratch):
+    _replayed(spark, scratch, [[_row(1, "receive", "500.00", "500.00", 1, "5.00")], [_row(2, "receive", "500.00", "1000.00", 2, "10.00")]])
+
+
+def test_rows_with_equal_or_missing_ids_survive_later_batches(spark, scratch):
+    _replayed(spark, scratch, [
+        [_row(7, "receive", "", "500.00", 1, "10.00"), _row(7, "receive", "300.00", "800.00", 1, "1.00"), _row("", "send", "100.00", "", 1, "0.00")],
+        [_row(7, "receive", "200.00", "1000.00", 1, "7.00"), _row("", "receive", "50.00", "50.00", 1, "6.00")],
+        [_row("", "receive", "", "900.00", 2, "1.00"), _row(6, "send", "20.00", "", 2, "9.00")],
+    ])
+
+
+def test_jobs_without_any_landed_file(spark, scratch):
+    os.makedirs(f"{scratch}/landing/ledgers/a/2024")
+    args = lambda name: (spark, f"{scratch}/landing", f"{scratch}/{name}", f"{scratch}/{name}-ckpt")
+    assert jobs.streaming_daily_profit(*args("a")).count() == 0
+    assert jobs.rule_failures_by_arrival(*args("b")).count() == 0
+    assert {r.status for r in jobs.incremental_refresh(*args("c")).collect()} == {"skipped"}
