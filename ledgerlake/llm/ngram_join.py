@@ -96,7 +96,8 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
 def _join_blocks(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that hold each block's groups together; ``members`` has block, part and doc_id."""
     bundles = max(1, -(-members.count() // BUNDLE_ROWS))
-    texts = members.join(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id")
+    # Members grow with the corpus, so they are never broadcast: one plan for every size.
+    texts = members.hint("merge").join(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id")
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         links = []
