@@ -93,11 +93,14 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
         sign, "doc_id long, n_shingles long, digest_1 long, digest_2 long, bands array<long>")
 
 
-def _join_blocks(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that hold each block's groups together; ``members`` has block, part and doc_id."""
+def _join_blocks(candidates: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that hold each block's groups together.
+
+    ``candidates`` has doc_id and text, ``members`` block, part and doc_id.
+    """
     bundles = max(1, -(-members.count() // BUNDLE_ROWS))
     # Members grow with the corpus, so they are never broadcast: one plan for every size.
-    texts = members.hint("merge").join(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "doc_id")
+    texts = members.hint("merge").join(candidates, "doc_id")
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         links = []
@@ -134,7 +137,11 @@ def similar_documents(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
     sizes = pairs.groupBy("block").agg(F.count("*").alias("n"))
     parts = stored(pairs.join(sizes, "block").withColumn("part", _part("n")), "parts")
     heads = parts.select("block", "part").distinct().select("block", "part", F.col("block").alias("doc_id"))
-    links = stored(_join_blocks(docs, parts.select("block", "part", "doc_id").unionAll(heads), words, percent), "links-in-parts")
+    members = parts.select("block", "part", "doc_id").unionAll(heads)
+    # The corpus is shuffled once, for the texts that have a partner to be held against; all comparisons read those.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    candidates = stored(texts.join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "candidate-texts")
+    links = stored(_join_blocks(candidates, members, words, percent), "links-in-parts")
     groups = stored(connected_components(links), "components")
 
     # Texts of split blocks that are not joined with the block's first text yet meet all other parts.
@@ -149,7 +156,7 @@ def similar_documents(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
         lone = numbered(apart.join(counts, "block").withColumn("other", _part("apart")), "part", "n").select("block", (F.col("part") * 2**31 + F.col("other")).alias("part"), "doc_id")
         more = stored(rest.unionAll(lone).distinct(), "parts-to-compare")
         if not more.isEmpty():
-            links = links.unionAll(stored(_join_blocks(docs, more, words, percent), "links-across-parts"))
+            links = links.unionAll(stored(_join_blocks(candidates, more, words, percent), "links-across-parts"))
             groups = stored(connected_components(links), "components")
 
     classes = firsts.join(groups.withColumnRenamed("node", "first"), "first", "left").select(*digest, F.coalesce("component", "first").alias("component_id"))
