@@ -367,6 +367,8 @@ def _pass_on_ranked(
     w = Window.partitionBy("_wkey", "_wnull", "_run").orderBy("ranked")
     rows = rows.withColumns(_lags(w, "_")).where(F.col("_shift") == 0)
     rows = _solve_rows(rows, policy, F.col("ranked") == 1, F.col("ranked") == 2, "_")
+    # Look-back rows may lack their own predecessors here; a known opening stays.
+    rows = rows.withColumn("total_before", F.coalesce("_old_before", "total_before"))
     return rows.select(
         *STANDARDISED_COLUMNS, "ranked", "total_before", *carry, "_old_close", "_old_amount", "_old_before"
     )
@@ -386,14 +388,20 @@ def full_depth_reconstruct(
 
     The first pass is the one-row-deep rebuild; each later pass can carry a
     balance one row further into a run of consecutive gaps. Present values
-    never change, so the fixed point is unique. Each pass is materialised and
-    its newly filled rows are counted in one action; the loop ends at zero.
+    never change, so the fixed point is unique, and the later passes read only
+    the rows that still lack a value, with the two rows before each. A pass is
+    materialised and its newly filled rows are counted; the loop ends at zero.
     """
     policy = policy or LedgerPolicy()
     first = reconstruct(standardised, policy, schedule, bucket_width=bucket_width, carry=carry)
-    state = _materialize_pass(first)
+    gaps = F.col(_CLOSE).isNull() | F.col("amount").isNull() | F.col("total_before").isNull()
+    ledger = _materialize_pass(first.withColumn("_open", gaps))
+    needed = ledger.where("_open").select(
+        F.col(wallet).alias("_of"), F.explode(F.array(*[F.col("ranked") - back for back in range(3)])).alias("_at")
+    )
+    state = ledger.join(needed, F.col(wallet).eqNullSafe(F.col("_of")) & (F.col("ranked") == F.col("_at")), "left_semi")
     while True:
-        nxt = _materialize_pass(_pass_on_ranked(state, policy, wallet, rank_bucket, carry))
+        nxt = _materialize_pass(_pass_on_ranked(state, policy, wallet, rank_bucket, (*carry, "_open")))
         filled = (
             (F.col("_old_close").isNull() & F.col(_CLOSE).isNotNull())
             | (F.col("_old_amount").isNull() & F.col("amount").isNotNull())
@@ -403,4 +411,5 @@ def full_depth_reconstruct(
         state = nxt.drop("_old_close", "_old_amount", "_old_before")
         if changed == 0:
             break
-    return reprice(state, schedule)
+    repaired = ledger.where(~F.col("_open")).unionByName(state.where("_open"))
+    return reprice(repaired.drop("_open"), schedule)

@@ -103,6 +103,21 @@ def test_full_depth_matches_a_sequential_repair(spark):
     assert got[2].total_balance_after_transaction == Decimal("130.00")
 
 
+def test_full_depth_crosses_a_long_gap(spark):
+    # A made-up wallet whose balance is missing on fifty rows in a row, then known again.
+    balance = lambda i: "" if 2 <= i <= 51 else "100.00"
+    data = [
+        f"{i},receive,10.00,01011111111,Amal,{balance(i)},2024-01-07 09:00:00,5.00,01000000001,East,,false"
+        for i in range(1, 61)
+    ]
+    files = {str(i): "ledgers/east/2024/txn_2024-01-07.csv" for i in range(1, 61)}
+    std = standardize(raw_from_landed_lines(lines_df(spark, data, files)))
+    got = full_depth_reconstruct(std, rank_bucket=7).orderBy("ranked").collect()
+    expect = _sequential([{"t": "receive", "a": Decimal(10), "c": Decimal(balance(i)) if balance(i) else None} for i in range(1, 61)])
+    assert [(r.total_balance_after_transaction, r.total_before) for r in got] == [(e["c"], e["o"]) for e in expect]
+    assert got[50].total_balance_after_transaction == Decimal("600.00")
+
+
 def test_full_depth_keeps_every_present_value(spark, data_root):
     std = stages.standardised(spark, f"{data_root}/odd").cache()
     one = reconstruct(std).select(*COMPARED)
