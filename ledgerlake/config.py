@@ -73,9 +73,14 @@ KNOWN_TYPES = ("receive", "send", "external")
 # Accepted timestamp layouts, tried in this order.
 TIMESTAMP_FORMATS = ("yyyy-MM-dd HH:mm:ss", "dd/MM/yyyy HH:mm:ss")
 
-# Phone numbers: country code and national significant length.
+# The ledger's calendar, both days included.
+FIRST_DAY = "2015-01-01"
+LAST_DAY = "2026-12-31"
+
+# Phone numbers: country code, national significant length, and a customer's mobile number.
 COUNTRY_CODE = "20"
 NATIONAL_LENGTH = 10
+CUSTOMER_PHONE_PATTERN = "^01[0125][0-9]{8}$"
 
 
 @dataclass(frozen=True)
@@ -103,13 +108,13 @@ MAX_BALANCE = 200000
 
 # Rule set R1 guards the standardised ledger (fail policy).
 R1_STANDARDISED = {
-    "valid_customer_phone": "customer_phone_number RLIKE '^01[0125][0-9]{8}$'",
+    "valid_customer_phone": f"customer_phone_number RLIKE '{CUSTOMER_PHONE_PATTERN}'",
     "non_negative_commission": "commission >= 0",
     "non_negative_closing_balance": (
         "total_balance_after_transaction IS NULL OR total_balance_after_transaction >= 0"
     ),
     "date_present": "date IS NOT NULL",
-    "date_in_range": "date BETWEEN DATE'2015-01-01' AND DATE'2026-12-31'",
+    "date_in_range": f"date BETWEEN DATE'{FIRST_DAY}' AND DATE'{LAST_DAY}'",
 }
 
 # Rule set R2 guards the reconstructed ledger (fail policy).

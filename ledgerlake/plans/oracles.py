@@ -737,6 +737,67 @@ SELECT branch_name, date, count(*) AS counts_checked,
 FROM moves WHERE pos > 1 AND cash_balance IS NOT NULL AND start_count IS NOT NULL
 GROUP BY branch_name, date"""
 
+    q["wallet_float_by_day"] = L + """
+, l AS (
+    SELECT * FROM ledger WHERE myphone IS NOT NULL AND date BETWEEN DATE '2015-01-01' AND DATE '2026-12-31'
+),
+ends AS (
+    SELECT myphone, date, ranked,
+        CASE WHEN is_cashout_row THEN 0 ELSE total_balance_after_transaction END AS balance
+    FROM l
+),
+closings AS (
+    SELECT myphone, date, balance FROM ends WHERE balance IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY myphone, date ORDER BY ranked DESC) = 1
+),
+wallets AS (SELECT myphone, min(date) AS since FROM closings GROUP BY myphone),
+branches AS (
+    SELECT myphone, branch_name FROM l WHERE branch_name IS NOT NULL GROUP BY myphone, branch_name
+    QUALIFY row_number() OVER (PARTITION BY myphone ORDER BY count(*) DESC, branch_name) = 1
+),
+days AS (
+    SELECT myphone, CAST(unnest(generate_series(since, (SELECT max(date) FROM l), INTERVAL 1 DAY)) AS DATE) AS date
+    FROM wallets
+)
+SELECT d.myphone, d.date, b.branch_name, CAST(c.balance AS DECIMAL(18,2)) AS closing_balance,
+    CAST(d.date - c.date AS INTEGER) AS idle_days
+FROM days d ASOF JOIN closings c ON d.myphone = c.myphone AND d.date >= c.date
+LEFT JOIN branches b ON b.myphone = d.myphone"""
+
+    q["missing_ledger_days"] = L + """
+, dated AS (SELECT * FROM std WHERE date BETWEEN DATE '2015-01-01' AND DATE '2026-12-31'),
+days AS (
+    SELECT branch_name, CAST(unnest(generate_series(greatest(opened_on, DATE '2015-01-01'),
+        (SELECT max(date) FROM dated), INTERVAL 1 DAY)) AS DATE) AS date
+    FROM branch_directory
+),
+missing AS (
+    SELECT branch_name, date, date - CAST(row_number() OVER (PARTITION BY branch_name ORDER BY date) AS INTEGER) AS run
+    FROM days d
+    WHERE NOT EXISTS (
+        SELECT 1 FROM dated r WHERE r.date = d.date AND lower(trim(r.branch_name)) = lower(trim(d.branch_name)))
+)
+SELECT branch_name, min(date) AS first_day, max(date) AS last_day, CAST(count(*) AS INTEGER) AS days
+FROM missing GROUP BY branch_name, run"""
+
+    q["customer_identity_map"] = L + """
+, customers AS (
+    SELECT customer_phone_number, customer_name, branch_name, count(*) AS row_count,
+        CASE WHEN regexp_matches(customer_phone_number, '^01[0125][0-9]{8}$') AND customer_name IS NOT NULL
+            THEN customer_phone_number || '|' || lower(trim(customer_name))
+            ELSE 'alone ' || row_number() OVER () END AS person
+    FROM std GROUP BY customer_phone_number, customer_name, branch_name
+),
+spellings AS (SELECT person, customer_name, sum(row_count) AS n FROM customers GROUP BY person, customer_name),
+names AS (
+    SELECT person, customer_name AS person_name, CAST(sum(n) OVER (PARTITION BY person) AS BIGINT) AS person_rows
+    FROM spellings QUALIFY row_number() OVER (PARTITION BY person ORDER BY n DESC, customer_name) = 1
+)
+SELECT customer_phone_number, customer_name, branch_name, row_count,
+    CASE WHEN row_count >= 2880 THEN 'VIP' ELSE 'Normal' END AS customer_segment,
+    person_name, person_rows, CASE WHEN person_rows >= 2880 THEN 'VIP' ELSE 'Normal' END AS person_segment
+FROM customers JOIN names USING (person)"""
+
     q["streaming_daily_profit"] = q["branch_day_earnings"]
     return q
 

@@ -2,12 +2,12 @@
 
 import pytest
 
-from ledgerlake.plans import gold, lineage, reports, silver, steps
+from ledgerlake.plans import coverage, gold, lineage, reports, silver, steps
 from ledgerlake.plans.oracles import reference_sql
 from oracle_compare import compare
 
 QUERIES = {}
-for module in (silver, gold, reports, lineage, steps):
+for module in (silver, gold, reports, lineage, steps, coverage):
     for name in dir(module):
         QUERIES.setdefault(name, getattr(module, name))
 
