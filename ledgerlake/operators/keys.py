@@ -1,9 +1,8 @@
 """Surrogate keys: ordinals 1..n in natural-key order.
 
-A global ``row_number`` runs in one task, which is fine for a dimension of
-bounded size but not for one that grows with the ledger. Larger inputs are cut
-into ordered ranges whose boundaries come from a bounded sample collected to
-the driver; each range is numbered by its own window and shifted by the row
+A global ``row_number`` would run in one task, so the rows are cut into ordered
+ranges whose boundaries come from a sample of fixed size, collected to the
+driver; each range is numbered by its own window and shifted by the row
 counts of the ranges before it. The boundaries are literals of the plan, so a
 recomputed partition gets the same keys.
 """
@@ -18,12 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Rows up to which one ordered window numbers the whole input.
-SINGLE_TASK_ROWS = 2_000_000
-# Target rows per range when the input is cut.
+# Target rows per range.
 ROWS_PER_RANGE = 1_000_000
-# Sampled rows per range used to place the boundaries.
-SAMPLES_PER_RANGE = 100
+# Sampled rows, about, that place the boundaries, whatever the input's size; a range needs so many of them.
+SAMPLE_ROWS = 20_000
+SAMPLES_PER_RANGE = 20
 
 
 def _filler(dtype: T.DataType):
@@ -74,33 +72,24 @@ def ordinal_keys(
     columns: list[str],
     key: str,
     *,
-    single_task_rows: int | None = None,
     rows_per_range: int | None = None,
-    samples_per_range: int | None = None,
 ) -> DataFrame:
     """Add ``key``: 1..n over the distinct rows of ``df`` ordered by ``columns`` ascending, NULLs first.
 
     The rows must be distinct in ``columns``. The input is persisted and
-    counted once to pick the strategy. Unset sizes take this module's
-    defaults at call time.
+    counted once to place the ranges. An unset size takes this module's
+    default at call time.
     """
-    single_task_rows = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
     rows_per_range = ROWS_PER_RANGE if rows_per_range is None else rows_per_range
-    samples_per_range = SAMPLES_PER_RANGE if samples_per_range is None else samples_per_range
     order = [F.col(c).asc_nulls_first() for c in columns]
     rows = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = rows.count()
-    if n <= single_task_rows:
-        return rows.withColumn(key, F.row_number().over(Window.orderBy(*order)))
-
-    ranges = max(2, math.ceil(n / rows_per_range))
-    fraction = min(1.0, samples_per_range * ranges / n)
-    sample = rows.select(*columns).sample(False, fraction, seed=17).orderBy(*order).collect()
-    step = max(1, len(sample) // ranges)
-    picked = [sample[i] for i in range(step, len(sample), step)]
-    bounds = [_literal_struct(rows, columns, r) for r in picked]
-    if not bounds:
-        return rows.withColumn(key, F.row_number().over(Window.orderBy(*order)))
+    ranges = min(math.ceil(n / rows_per_range), SAMPLE_ROWS // SAMPLES_PER_RANGE)
+    bounds = []
+    if ranges > 1:
+        sample = rows.select(*columns).sample(False, min(1.0, SAMPLE_ROWS / n), seed=17).orderBy(*order).collect()
+        step = max(1, len(sample) // ranges)
+        bounds = [_literal_struct(rows, columns, sample[i]) for i in range(step, len(sample), step)]
     sort_key = _sort_struct(rows, columns)
     ranged = rows.withColumn("_range", _range_index(sort_key, bounds, 0, len(bounds)))
     numbered = ranged.withColumn(

@@ -49,6 +49,8 @@ TIEBREAK_COLUMNS = [
 # Ids per bucket when a wallet's ledger is cut for the distributed rebuild.
 DEFAULT_BUCKET_WIDTH = 1 << 20
 _NULL_ID_BUCKET = -(1 << 40)
+# Money units per bucket of rows without an id, which are cut by type and amount.
+NULL_ID_AMOUNT_WIDTH = 100
 
 _CLOSE = "total_balance_after_transaction"
 
@@ -133,8 +135,8 @@ def reconstruct_by_wallet_window(
     """The rebuild with one window per wallet.
 
     Simple and exact, but a wallet's whole history is sorted in one task, so
-    a hot wallet bounds the job. Used for small inputs and as the reference
-    the distributed rebuild is tested against. ``rank_base`` names a column
+    a hot wallet bounds the job. It is the reference that the distributed
+    rebuild is tested against. ``rank_base`` names a column
     holding, per wallet, the number of ledger rows before the given ones
     (for rebuilding only the tail of a ledger); ranks start after it.
     """
@@ -155,12 +157,14 @@ def reconstruct_by_id_buckets(
     wallet: str = "myphone",
     id_col: str = "transaction_id",
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
-    order: list[Column] | None = None,
     carry: tuple = (),
     rank_base: str | None = None,
 ) -> DataFrame:
     """The rebuild with each wallet cut into id buckets of ``bucket_width`` ids.
 
+    Rows without an id come first in a ledger, ordered by type and amount, and
+    are cut by those instead, so that many of them do not meet in one task.
+
     Steps: order each (wallet, bucket) and solve rows from the third of the
     bucket on, whose two predecessors lie in the same bucket; keep the first
     and last two rows of every bucket in a side table (at most four rows per
@@ -171,7 +175,7 @@ def reconstruct_by_id_buckets(
     ``rank_base`` is as in :func:`reconstruct_by_wallet_window`.
     """
     policy = policy or LedgerPolicy()
-    order = order or ledger_order(id_col)
+    order = ledger_order(id_col)
     idc = F.col(id_col)
     base = F.col(rank_base) if rank_base else F.lit(0)
     keyed = df.withColumns(
@@ -181,9 +185,15 @@ def reconstruct_by_id_buckets(
             "_bucket": F.when(idc.isNull(), F.lit(_NULL_ID_BUCKET)).otherwise(
                 F.floor(idc / F.lit(bucket_width))
             ).cast("long"),
+            # NULL-free and in ledger order: no type before any type, no amount before any amount.
+            "_type": F.when(idc.isNull() & F.col("transaction_type").isNotNull(), F.concat(F.lit("="), "transaction_type")).otherwise(""),
+            "_step": F.when(
+                idc.isNull(), F.coalesce(F.floor(F.col("amount") / NULL_ID_AMOUNT_WIDTH).cast("long"), F.lit(-(1 << 62)))
+            ).otherwise(0),
         }
     )
-    part = ["_wkey", "_wnull", "_bucket"]
+    bucket = ["_bucket", "_type", "_step"]
+    part = ["_wkey", "_wnull", *bucket]
     w1 = Window.partitionBy(*part).orderBy(*order)
     w1_all = w1.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_pass = keyed.withColumns(
@@ -199,9 +209,9 @@ def reconstruct_by_id_buckets(
 
     # First and last two rows of every bucket, ordered per wallet.
     edges = first_pass.where((F.col("_rn") <= 2) | (F.col("_rn") >= F.col("_cnt") - 1)).select(
-        *STANDARDISED_COLUMNS, *carry, "_wkey", "_wnull", "_bucket", "_rn", "_cnt", base.alias("_base")
+        *STANDARDISED_COLUMNS, *carry, *part, "_rn", "_cnt", base.alias("_base")
     )
-    w2 = Window.partitionBy("_wkey", "_wnull").orderBy(F.col("_bucket"), *order)
+    w2 = Window.partitionBy("_wkey", "_wnull").orderBy(*bucket, *order)
     w2_run = w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     edges = edges.withColumns(
         {
@@ -228,41 +238,26 @@ def reprice(df: DataFrame, schedule: FeeSchedule | None = None) -> DataFrame:
     return df.withColumn("commission", tiered_fee(F.col("transaction_type"), F.col("amount"), schedule))
 
 
-# Rows up to which one wallet's history is sorted in a single task.
-SINGLE_TASK_WALLET_ROWS = 2_000_000
-
-
-def largest_wallet_rows(df: DataFrame, wallet: str = "myphone") -> int:
-    """Row count of the busiest wallet: one hash aggregation over the wallet column."""
-    row = df.groupBy(wallet).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("_m")).first()
-    return int(row["_m"] or 0)
-
-
 def reconstruct(
     standardised: DataFrame,
     policy: LedgerPolicy | None = None,
     schedule: FeeSchedule | None = None,
     *,
-    method: str = "auto",
+    method: str = "buckets",
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
-    single_task_rows: int = SINGLE_TASK_WALLET_ROWS,
     carry: tuple = (),
     rank_base: str | None = None,
 ) -> DataFrame:
     """The reconstructed ledger: ranks, openings, filled balances and amounts, repriced fees.
 
-    ``method`` is ``buckets`` (the distributed rebuild), ``window`` (one
-    window per wallet) or ``auto``: one window per wallet when the busiest
-    wallet has at most ``single_task_rows`` rows (measured with one
-    aggregation of the wallet column), else buckets. All give the same rows.
+    ``method`` is ``buckets`` (the distributed rebuild, right for every size) or
+    ``window`` (one window per wallet, in one task each). Both give the same rows.
     ``carry`` names extra columns passed through unchanged, such as the
     values before repair. ``rank_base`` rebuilds a ledger's tail (see
     :func:`reconstruct_by_wallet_window`).
     """
     extra = (rank_base,) if rank_base else ()
     rows = standardised.select(*STANDARDISED_COLUMNS, *carry, *extra)
-    if method == "auto":
-        method = "window" if largest_wallet_rows(rows) <= single_task_rows else "buckets"
     if method == "window":
         rebuilt = reconstruct_by_wallet_window(rows, policy, carry=tuple(carry), rank_base=rank_base)
     elif method == "buckets":

@@ -35,9 +35,7 @@ def test_cash_count_prefix_sums_across_small_buckets(spark, data_root):
 def test_keys_numbered_by_ranges_match_reference_sql(spark, data_root, monkeypatch, name):
     from ledgerlake.operators import keys
 
-    monkeypatch.setattr(keys, "SINGLE_TASK_ROWS", 20)
     monkeypatch.setattr(keys, "ROWS_PER_RANGE", 60)
-    monkeypatch.setattr(keys, "SAMPLES_PER_RANGE", 10)
     tables_dir = f"{data_root}/odd"
     missing, extra, _, _ = compare(QUERIES[name](spark, tables_dir), tables_dir, reference_sql()[name])
     spark.catalog.clearCache()

@@ -10,7 +10,7 @@ from ledger_rows import lines_df
 from ledgerlake.config import RECONSTRUCTED_COLUMNS, LedgerPolicy
 from ledgerlake.operators.cleaning import standardize
 from ledgerlake.operators.keys import ordinal_keys
-from ledgerlake.operators.ledger import full_depth_reconstruct, reconstruct
+from ledgerlake.operators.ledger import full_depth_reconstruct, reconstruct, reconstruct_stepwise, reprice
 from ledgerlake.plans import stages
 from ledgerlake.sources.landed import raw_from_landed_lines
 
@@ -31,6 +31,16 @@ def test_buckets_equal_one_window_on_odd_rows(spark, data_root, width):
     assert by_buckets.count() == std.count()
 
 
+def test_single_steps_equal_the_whole_rebuild(spark, data_root):
+    std = stages.standardised(spark, f"{data_root}/odd").cache()
+    assert _diff(reprice(reconstruct_stepwise(std)), reconstruct(std)) == (0, 0)
+
+
+def test_many_rows_without_an_id_keep_their_order_across_buckets(spark, data_root):
+    std = stages.standardised(spark, f"{data_root}/odd").withColumn("transaction_id", F.lit(None).cast("int")).cache()
+    assert _diff(reconstruct(std, method="window"), reconstruct(std)) == (0, 0)
+
+
 def test_ranks_are_a_permutation_per_wallet(spark, data_root):
     ledger = reconstruct(stages.standardised(spark, f"{data_root}/odd"), bucket_width=7)
     per = ledger.groupBy("myphone").agg(F.count(F.lit(1)).alias("n"), F.max("ranked").alias("hi"),
@@ -137,7 +147,7 @@ def test_ordinal_keys_distributed_path_matches_one_window(spark):
         F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise(F.concat(F.lit("n"), (F.col("id") * 7919 % 5000).cast("string"))).alias("name"),
         (F.col("id") % 3).alias("grp"),
     ).distinct()
-    keyed = ordinal_keys(rows, ["name", "grp"], "k", single_task_rows=10, rows_per_range=300, samples_per_range=20)
+    keyed = ordinal_keys(rows, ["name", "grp"], "k", rows_per_range=300)
     expected = rows.withColumn(
         "k", F.row_number().over(Window.orderBy(F.col("name").asc_nulls_first(), F.col("grp").asc_nulls_first()))
     )
