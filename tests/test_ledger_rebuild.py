@@ -38,7 +38,7 @@ def test_single_steps_equal_the_whole_rebuild(spark, data_root):
 
 def test_many_rows_without_an_id_keep_their_order_across_buckets(spark, data_root):
     std = stages.standardised(spark, f"{data_root}/odd").withColumn("transaction_id", F.lit(None).cast("int")).cache()
-    assert _diff(reconstruct(std, method="window"), reconstruct(std)) == (0, 0)
+    assert _diff(reconstruct(std, method="window"), reconstruct(std, method="buckets")) == (0, 0)
 
 
 def test_ranks_are_a_permutation_per_wallet(spark, data_root):
