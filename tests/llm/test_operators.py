@@ -177,3 +177,12 @@ def test_toxicity_on_held_out_texts(spark, monkeypatch):
     assert np.mean([r.is_toxic == bool(r.toxic) for r in scored]) > 0.95
     assert all(0 <= r.toxicity <= 1 for r in scored)
     assert toxicity.toxicity_scores(docs.where("false"), model).count() == 0
+
+
+def test_toxicity_keeps_to_the_share_of_toxic_labels_in_a_small_sample(spark):
+    # Invented: 80 texts with an insult, all toxic, and 1920 alike without one, of which 120 are labelled toxic.
+    rows = [(i, "you are a blorkish snarf" if i < 80 else "we had some tea today", "en", int(i < 200)) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), per_class=100)
+    plain, insult = (toxicity.toxicity_scores(docs.where(F.col("doc_id") == i), model).first() for i in (1000, 0))
+    assert plain.toxicity < 0.15 and not plain.is_toxic and insult.toxicity > 0.5
