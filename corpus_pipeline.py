@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import mixing, ngram_join, packing, quality_votes, toxicity
-from ledgerlake.llm.storage import stored
+from ledgerlake.llm.storage import stored, written_place
 from ledgerlake.sources.tables import load_table
 
 
@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 2048."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """The place of every document's tokens in sequences of 2048, which follow the order that ``docs`` was written in."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), order=written_place())
 
 
 STAGES = [

@@ -3,7 +3,9 @@
 Only lengths decide a packing, and there are no more of them than a sequence
 has tokens. So the texts are tokenised once, in parallel, into narrow rows; the
 counts per length are packed as whole groups of equal bins; and every piece
-then finds its place by its rank among the pieces of its length.
+then finds its place by its rank among the pieces of its length. A corpus in a
+given order keeps to it: sequences are numbered by their first piece, and the
+pieces of each length are then dealt to the sequences in order.
 """
 
 from __future__ import annotations
@@ -18,8 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -30,6 +31,8 @@ from ledgerlake.llm.token_counts import _byte_symbols
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Follows each document.
 SEPARATOR = 0
+# Neighbouring places that one task numbers together, as a power of two.
+PLACES = 9
 
 
 @functools.lru_cache(maxsize=2)
@@ -57,32 +60,38 @@ def load_encoder(path: str) -> Callable[[str], np.ndarray]:
     return encode
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, order: Column) -> DataFrame:
     """Pieces of every document's ids, each at most ``capacity`` long, without the ids themselves.
 
-    ``task`` and ``nth`` number the pieces of one length within one task, so that
-    ranking all pieces needs only the counts per task.
+    ``place`` is the document's ``order``. A stretch is a run of documents with
+    consecutive places in one task, named by its first place; ``nth`` numbers its
+    pieces of one length, so that ranking all pieces needs only the counts per
+    stretch.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task = load_encoder(tokenizer_path), TaskContext.get().partitionId()
+        encode, stretch, last = load_encoder(tokenizer_path), None, None
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            for doc_id, text, place in zip(batch["doc_id"].to_pylist(), batch["text"], batch["place"].to_pylist()):
+                if last is None or place != last + 1:
+                    stretch = place
+                    seen[:] = 0
+                last = place
                 ids = np.append(encode(text.as_py() or ""), SEPARATOR).astype("<u4")
                 first = len(ids) % capacity
                 cuts = [*([0] if first else []), *range(first, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
-                    rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes()), task, seen[end - start]))
+                    rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes()), place, stretch, seen[end - start]))
                     seen[end - start] += 1
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     doc_id = docs.schema["doc_id"].dataType
-    types = [pa.string() if doc_id.simpleString() == "string" else pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64()]
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "nth"]
-    schema = f"doc_id {'string' if doc_id.simpleString() == 'string' else 'long'}, piece int, start long, length long, ids_crc32 long, task int, nth long"
-    return docs.select("doc_id", "text").mapInArrow(pieces, schema)
+    types = [pa.string() if doc_id.simpleString() == "string" else pa.int64(), pa.int32(), *[pa.int64()] * 6]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "place", "stretch", "nth"]
+    schema = f"doc_id {'string' if doc_id.simpleString() == 'string' else 'long'}, piece int, start long, length long, ids_crc32 long, place long, stretch long, nth long"
+    return docs.select("doc_id", "text", order.alias("place")).mapInArrow(pieces, schema)
 
 
 class Run(NamedTuple):
@@ -157,7 +166,28 @@ def plan_bins(counts: dict[int, int], capacity: int) -> list[Run]:
     return runs
 
 
-def pack(docs: DataFrame, tokenizer_path: str, *, capacity: int = 2048) -> DataFrame:
+def _ranks(rows: DataFrame, key: str, coarse: Column, order: list[str], name: str) -> DataFrame:
+    """``rows`` with their rank from 0 on among those of equal ``key``, by ``coarse`` and then ``order``.
+
+    Rows are sorted in one task only where key and ``coarse`` are both equal.
+    """
+    rows = rows.withColumn("coarse", coarse)
+    before = Window.partitionBy(key).orderBy("coarse").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(key, "coarse").count().select(key, "coarse", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
+    within = F.row_number().over(Window.partitionBy(key, "coarse").orderBy(*order)) - 1
+    return rows.withColumn("within", within).join(starts, [key, "coarse"]).withColumn(name, F.col("earlier") + F.col("within")).drop("coarse", "within", "earlier")
+
+
+def _in_order(placed: DataFrame) -> DataFrame:
+    """Packed pieces with sequences numbered by the place of their first piece, and each length's pieces dealt out in order."""
+    first = placed.where("offset = 0").select("sequence_id", "place", "piece", F.lit(0).alias("all"))
+    numbers = _ranks(first, "all", F.shiftright("place", PLACES), ["place", "piece"], "number").select("sequence_id", "number")
+    slots = placed.select("length", "sequence_id", "offset").join(numbers, "sequence_id").select("length", F.col("number").alias("sequence_id"), "offset")
+    slots = _ranks(slots, "length", F.shiftright("sequence_id", PLACES), ["sequence_id", "offset"], "rank")
+    return placed.drop("sequence_id", "offset").join(slots, ["length", "rank"])
+
+
+def pack(docs: DataFrame, tokenizer_path: str, *, capacity: int = 2048, order: Column | None = None) -> DataFrame:
     """Place every document's tokens, each document followed by id 0, in sequences of ``capacity`` tokens.
 
     Only documents longer than a sequence are cut; their first piece takes the
@@ -166,11 +196,15 @@ def pack(docs: DataFrame, tokenizer_path: str, *, capacity: int = 2048) -> DataF
     sequence_id and offset, gapless from 0 within each sequence. A null or empty
     text is its separator alone; a repeated row is packed again; other columns
     are ignored. A special token written out in a text gets its own id.
+
+    ``order``, a unique number from 0 on for each row, makes the sequences follow
+    the order of the documents as far as the packing allows, at the same number
+    of sequences.
     """
-    pieces = stored(token_pieces(docs, tokenizer_path, capacity), "token-pieces")
-    by_task = pieces.groupBy("length", "task").agg(F.count("*").alias("pieces"))
-    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = by_task.select("length", "task", F.coalesce(F.sum("pieces").over(before), F.lit(0)).alias("earlier"))
+    pieces = stored(token_pieces(docs, tokenizer_path, capacity, F.monotonically_increasing_id() if order is None else order), "token-pieces")
+    by_stretch = pieces.groupBy("length", "stretch").agg(F.count("*").alias("pieces"))
+    before = Window.partitionBy("length").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = by_stretch.select("length", "stretch", F.coalesce(F.sum("pieces").over(before), F.lit(0)).alias("earlier"))
     counts = {r["length"]: r["pieces"] for r in pieces.groupBy("length").agg(F.count("*").alias("pieces")).collect()}
     runs = sorted(plan_bins(counts, capacity))
     step = max(counts.values(), default=0) + 1
@@ -182,12 +216,15 @@ def pack(docs: DataFrame, tokenizer_path: str, *, capacity: int = 2048) -> DataF
             length, rank = (batch[c].to_numpy(zero_copy_only=False) for c in ("length", "rank"))
             at = np.searchsorted(keys, length * step + rank, side="right") - 1
             nth = rank - ranks[at]
-            columns = [batch[c] for c in ("doc_id", "piece", "start", "length", "ids_crc32")]
+            columns = [batch[c] for c in kept]
             places = [pa.array(bins[at] + nth // each[at]), pa.array(offsets[at] + nth % each[at] * length)]
-            yield pa.RecordBatch.from_arrays([*columns, *places], names=[*columns_out])
+            yield pa.RecordBatch.from_arrays([*columns, *places], names=[*kept, "sequence_id", "offset"])
 
-    ranked = pieces.join(starts, ["length", "task"]).withColumn("rank", F.col("earlier") + F.col("nth"))
-    columns_out = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    ranked = pieces.join(starts, ["length", "stretch"]).withColumn("rank", F.col("earlier") + F.col("nth"))
+    kept = ["doc_id", "piece", "start", "length", "ids_crc32", "place", "rank"]
     doc_type = pieces.schema["doc_id"].dataType.simpleString()
-    return ranked.select("doc_id", "piece", "start", "length", "ids_crc32", "rank").mapInArrow(
-        place, f"doc_id {doc_type}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    placed = ranked.select(*kept).mapInArrow(
+        place, f"doc_id {doc_type}, piece int, start long, length long, ids_crc32 long, place long, rank long, sequence_id long, offset long")
+    if order is not None:
+        placed = _in_order(stored(placed, "packed-pieces"))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

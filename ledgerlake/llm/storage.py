@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -33,3 +34,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def written_place() -> Column:
+    """For rows read from Parquet files that Spark wrote: a number that ascends in the order they were written in.
+
+    Readers take files in an order of their own; the names keep the writer's.
+    """
+    name = F.col("_metadata.file_name")
+    part, file = (F.regexp_extract(name, pattern, 1).cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)\."))
+    return F.shiftleft(part, 40) + F.shiftleft(file, 32) + F.col("_metadata.row_index")

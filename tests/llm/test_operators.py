@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerlake.llm import language_model, license_scan, link_trust, maxscore, mixing, ngram_join, packing, quality_votes, token_counts, toxicity
+from ledgerlake.llm.storage import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 rng = np.random.default_rng(5)
@@ -66,6 +68,24 @@ def test_packing_restores_every_document(docs, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_packed_sequences_keep_the_mix_of_sources(spark):
+    # Invented: two sources of 600 texts, and a large one that goes on alone after they end.
+    sizes = {"one": 600, "two": 600, "large": 1800}
+    rows = [(s, "word " * rng.choice([100, 300, 500, 800])) for s, count in sizes.items() for _ in range(count)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string, text string")
+    mixed = stored(corpus_pipeline.mix_sources(spark, docs, ""), "mixed")
+    packed = corpus_pipeline.pack_sequences(spark, mixed, "").join(docs.select("doc_id", "source"), "doc_id").collect()
+    last = max(r.sequence_id for r in packed) + 1
+    assert {r.sequence_id for r in packed} == set(range(last)) and len({(r.sequence_id, r.offset) for r in packed}) == len(packed)
+    lengths = Counter()
+    for r in packed:
+        lengths[r.sequence_id] += r.length
+    assert max(lengths.values()) <= 2048 and all(r.offset + r.length <= lengths[r.sequence_id] for r in packed)
+    fifths = [Counter(r.source for r in packed if r.sequence_id * 5 // last == t) for t in range(5)]
+    assert all(abs(c[s] / c.total() - 1 / 3) < 0.15 for c in fifths[:2] for s in sizes)
+    assert fifths[4]["large"] / fifths[4].total() > 0.9
+
+
 def test_quality_measures_equal_a_plain_count(docs, empty):
     def plain(text):
         words, lines, seen = _words(text), (text or "").split("\n"), set()
