@@ -16,25 +16,45 @@ from pyspark.sql import functions as F
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "Licensed under the GNU General Public License v2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "Licensed under the GNU General Public License v3.0."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License v2.1."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License v3.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
 ]
+# Ends the terms of licences that are also published without the advice on their use that follows.
+TERMS_END = "END OF TERMS AND CONDITIONS"
 # Spellings that count as the same, first the one that stays.
 SPELLINGS = [("license", "licence"), ("noninfringement", "non infringement"), ("merchantability", "merchantibility"),
              ("organization", "organisation"), ("acknowledgment", "acknowledgement"), ("and or", "and/or"), ("copyright holder", "copyright owner")]
-# A line that only names who holds the copyright, or that all rights are reserved.
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\n(©]*((copyright\s*)?(\(c\)|©)|copyright\s*[<\[\d]|all rights reserved).*$"
+# A line that only names who holds the copyright, or that all rights are reserved; not a list's third item, "(c) You must".
+COPYRIGHT_LINE = r"(?im)^[^\p{L}\n(©]*(copyright\s*\(c\)|(copyright\s*)?©|(copyright|\(c\))\s*[<\[\d]|all rights reserved).*$"
 
 
 def known_texts() -> list[tuple[str, str]]:
-    """Licence names and full texts or notices."""
+    """Licence names with their full texts, shortest first, and notices; also without the advice after the terms and with either kind of web address."""
     folder = Path(__file__).with_name("license_texts")
-    return [(p.stem, p.read_text(encoding="utf-8")) for p in sorted(folder.glob("*.txt"))] + NOTICES
+    texts = sorted(((p.stem, p.read_text(encoding="utf-8")) for p in folder.glob("*.txt")), key=lambda known: len(known[1])) + NOTICES
+    texts += [(name, text[: text.index(TERMS_END) + len(TERMS_END)]) for name, text in texts if TERMS_END in text]
+    secure = [(name, text.replace("http://", "https://")) for name, text in texts]
+    return list(dict.fromkeys(texts + secure + [(name, text.replace("https://", "http://")) for name, text in secure]))
 
 
 def canonical(text: Column) -> Column:

@@ -5,6 +5,7 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -177,6 +178,29 @@ def test_licence_texts_and_notices(spark):
     assert {(r.doc_id, r.line, r.license) for r in found} == {(1, 0, "MIT"), (2, 0, None), (2, 2, "MIT"), (3, 0, None), (4, 0, None)}
 
 
+@pytest.mark.parametrize("name", ["Apache-2.0", "CC0-1.0", "GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0", "GFDL-1.2", "GFDL-1.3"])
+def test_long_licence_texts(spark, name):
+    text = (Path(license_scan.__file__).with_name("license_texts") / f"{name}.txt").read_text(encoding="utf-8")
+    terms = text.split("END OF TERMS AND CONDITIONS")[0] + ("END OF TERMS AND CONDITIONS" if "END OF TERMS AND CONDITIONS" in text else "")
+    rows = [(1, text.upper().replace("\n", "\n\n  ")), (2, terms.replace("http://", "https://")), (3, text[: len(text) // 2])]
+    found = license_scan.license_scan(spark.createDataFrame(rows, "doc_id long, text string")).where("line = 0").collect()
+    assert {r.doc_id: r.license for r in found} == {1: name, 2: name, 3: None}
+
+
+def test_a_licence_text_with_other_line_breaks(spark):
+    text = dict(known for known in license_scan.known_texts() if len(known[1]) > 10_000)["Apache-2.0"]
+    rows = [(1, "\n\n".join(" ".join(paragraph.split()) for paragraph in text.split("\n\n")))]
+    assert license_scan.license_scan(spark.createDataFrame(rows, "doc_id long, text string")).where("line = 0").first().license == "Apache-2.0"
+
+
+def test_licence_notices_of_common_licences(spark):
+    notices = {"GPL-2.0": "Licensed under the GNU General Public License v2.0", "LGPL-2.1": "licensed under the GNU Lesser General Public Licence v2.1.",
+               "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.", "BSD-3-Clause": "Released under the BSD 3-clause license",
+               "MPL-2.0": "# This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."}
+    found = license_scan.license_scan(spark.createDataFrame([(1, "x\n" + "\n".join(notices.values()))], "doc_id long, text string")).where("line > 0")
+    assert {r.line: r.license for r in found.collect()} == dict(enumerate(notices, 2))
+
+
 def test_trust_and_distrust_follow_links(spark):
     link = lambda host: f'<a href="https://{host}/x">x</a><a href="/own">y</a>'
     rows = [(1, "http://good.org/a", link("friend.net")), (2, "http://friend.net/a", ""), (3, "http://Shady.net/a?q#f", link("bad.com")),
