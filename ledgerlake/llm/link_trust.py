@@ -18,8 +18,10 @@ from ledgerlake.llm.storage import stored
 
 # Share of a host's score that it passes on.
 DAMPING = 0.85
-# Scores stop spreading once what is still on its way falls below this share of all trust and distrust.
+# Scores spread at least until what is still on its way falls below this share of all trust and distrust.
 TOLERANCE = 0.01
+# A host this close to the limit, as a share of its score, is on it.
+TIE = 1e-9
 
 
 class Rule(NamedTuple):
@@ -56,23 +58,40 @@ def host_links(pages: DataFrame) -> DataFrame:
     return found.where("source != '' AND source != target").groupBy("source", "target").agg(F.count("*").alias("pages"))
 
 
-def spread_scores(links: DataFrame, seeds: DataFrame) -> DataFrame:
+def _settled(state: DataFrame, block_from: float) -> bool:
+    """Whether nothing still on its way can take a host that has both trust and distrust across the limit."""
+    ahead = {r["kind"]: r["ahead"] * DAMPING / (1 - DAMPING) for r in state.groupBy("kind").agg(F.sum("moving").alias("ahead")).collect()}
+    trust, distrust = (F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)) for kind in ("allow", "block"))
+    hosts = state.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust")).where("trust > 0 AND distrust > 0")
+    above = (1 - block_from) * F.col("distrust") - block_from * F.col("trust")
+    change = F.when(above >= 0, block_from * ahead.get("allow", 0.0)).otherwise((1 - block_from) * ahead.get("block", 0.0))
+    return hosts.where(change > F.greatest(F.abs(above), TIE * (F.col("trust") + F.col("distrust")))).isEmpty()
+
+
+def spread_scores(links: DataFrame, seeds: DataFrame, block_from: float) -> DataFrame:
     """Trust and distrust of every host they reach: host, kind, score.
 
     ``seeds`` has host, kind (allow or block) and score. Each round passes on
-    what the round before brought, shared out by links, until little is left.
+    what the round before brought, shared out by links. The rounds end when
+    little is left, no host is newly reached and no host can still cross
+    ``block_from``: however small its scores are, only their ratio counts.
     """
     forward = links.select(F.lit("allow").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "pages")
     backward = links.select(F.lit("block").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next"), "pages")
     both = forward.unionAll(backward)
     totals = both.groupBy("kind", "host").agg(F.sum("pages").alias("of"))
     shares = stored(both.join(totals, ["kind", "host"]).select("kind", "host", "next", (F.col("pages") / F.col("of")).alias("share")), "link-shares")
-    moving, score = seeds, seeds
-    while (moving.agg(F.sum("score")).first()[0] or 0) > TOLERANCE:
-        passed = moving.join(shares, ["kind", "host"]).groupBy("kind", F.col("next").alias("host"))
-        moving = stored(passed.agg((DAMPING * F.sum(F.col("score") * F.col("share"))).alias("score")), "moving-trust").select("host", "kind", "score")
-        score = score.unionAll(moving)
-    return score.groupBy("host", "kind").agg(F.sum("score").alias("score"))
+    state, reached = seeds.select("host", "kind", "score", F.col("score").alias("moving")), 0
+    while True:
+        n, left = state.agg(F.count("*"), F.coalesce(F.sum("moving"), F.lit(0.0))).first()
+        if not left or (left <= TOLERANCE and n == reached and _settled(state, block_from)):
+            return state.select("host", "kind", "score")
+        reached = n
+        passed = state.where("moving > 0").join(shares, ["kind", "host"]).select(
+            F.col("next").alias("host"), "kind", F.lit(0.0).alias("score"), (DAMPING * F.col("moving") * F.col("share")).alias("moving"))
+        kept = state.select("host", "kind", "score", F.lit(0.0).alias("moving"))
+        state = stored(kept.unionAll(passed).groupBy("host", "kind").agg(
+            (F.sum("score") + F.sum("moving")).alias("score"), F.sum("moving").alias("moving")), "host-trust")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], *, block_from: float = 0.75) -> DataFrame:
@@ -92,7 +111,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], *, block_from: float = 0.75)
     per_host = stored(ruled.where("ruled IS NOT NULL AND host != ''").groupBy("host", F.col("ruled").alias("kind")).agg(F.count("*").alias("pages")), "seed-hosts")
     totals = per_host.groupBy("kind").agg(F.sum("pages").alias("of"))
     seeds = per_host.join(F.broadcast(totals), "kind").select("host", "kind", (F.col("pages") / F.col("of")).alias("score"))
-    scores = spread_scores(host_links(parts), seeds).groupBy("host").agg(
+    scores = spread_scores(host_links(parts), seeds, block_from).groupBy("host").agg(
         F.sum(F.when(F.col("kind") == "allow", F.col("score")).otherwise(0.0)).alias("trust"),
         F.sum(F.when(F.col("kind") == "block", F.col("score")).otherwise(0.0)).alias("distrust"),
     )

@@ -201,6 +201,15 @@ def test_licence_notices_of_common_licences(spark):
     assert {r.line: r.license for r in found.collect()} == dict(enumerate(notices, 2))
 
 
+def test_distrust_travels_two_hops_from_one_seed_of_many(spark):
+    # Invented: of 100 blocked hosts only bad0.com is linked to, by y.net, which x.net links to.
+    link = lambda host: f'<a href="https://{host}/">x</a>'
+    rows = [(i, f"http://bad{i}.com/", "") for i in range(100)] + [(100, "http://y.net/", link("bad0.com")), (101, "http://x.net/", link("y.net"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.host: r.verdict for r in link_trust.judge_urls(pages, [link_trust.Rule("block", "com", "/")]).where("page_id >= 100").collect()}
+    assert got == {"y.net": "block", "x.net": "block"}
+
+
 def test_trust_and_distrust_follow_links(spark):
     link = lambda host: f'<a href="https://{host}/x">x</a><a href="/own">y</a>'
     rows = [(1, "http://good.org/a", link("friend.net")), (2, "http://friend.net/a", ""), (3, "http://Shady.net/a?q#f", link("bad.com")),
