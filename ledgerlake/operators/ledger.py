@@ -24,12 +24,12 @@ anything else: opening - closing). Present values never change.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.config import MONEY, STANDARDISED_COLUMNS, FeeSchedule, LedgerPolicy
 from ledgerlake.functions.fees import tiered_fee
+from ledgerlake.llm.storage import stored
 
 # Columns, besides the id, that order rows sharing an id, so results are repeatable.
 TIEBREAK_COLUMNS = [
@@ -199,9 +199,10 @@ def reconstruct_by_id_buckets(
     first_pass = keyed.withColumns(
         {"_rn": F.row_number().over(w1), "_cnt": F.count(F.lit(1)).over(w1_all), **_lags(w1, "_")}
     )
-    # Three branches read the first pass; keeping it avoids shuffling and
-    # sorting the whole ledger once per branch. Lost blocks are recomputed.
-    first_pass = first_pass.persist(StorageLevel.MEMORY_AND_DISK)
+    # Three branches read the first pass; storing it avoids shuffling and
+    # sorting the whole ledger once per branch. It is not persisted: Spark would
+    # take a later read of the same, grown landing folder for the cached one.
+    first_pass = stored(first_pass, "ledger-first-pass")
 
     # Rows with two predecessors inside their bucket: solved in place.
     inner = first_pass.where(F.col("_rn") >= 3)

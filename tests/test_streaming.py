@@ -2,8 +2,10 @@
 
 import os
 
+import pytest
 from ledger_rows import GOLDEN, GOLDEN_FILES, lines_df, write_landing
 from ledgerlake.config import LEDGER_COLUMNS
+from ledgerlake.operators import ledger
 from ledgerlake.operators.cleaning import standardize
 from ledgerlake.operators.ledger import reconstruct
 from ledgerlake.operators.shifts import branch_day_earnings
@@ -142,7 +144,10 @@ def test_new_shift_with_a_fee_keyed_too_high_is_kept(spark, scratch):
     _replayed(spark, scratch, [[_row(1, "receive", "500.00", "500.00", 1, "5.00")], [_row(2, "receive", "500.00", "1000.00", 2, "10.00")]])
 
 
-def test_rows_with_equal_or_missing_ids_survive_later_batches(spark, scratch):
+@pytest.mark.parametrize("busiest", [None, 10**9])
+def test_rows_with_equal_or_missing_ids_survive_later_batches(spark, scratch, monkeypatch, busiest):
+    if busiest:  # so many rows that wallets are rebuilt by id buckets
+        monkeypatch.setattr(ledger, "largest_wallet_rows", lambda rows: busiest)
     _replayed(spark, scratch, [
         [_row(7, "receive", "", "500.00", 1, "10.00"), _row(7, "receive", "300.00", "800.00", 1, "1.00"), _row("", "send", "100.00", "", 1, "0.00")],
         [_row(7, "receive", "200.00", "1000.00", 1, "7.00"), _row("", "receive", "50.00", "50.00", 1, "6.00")],
