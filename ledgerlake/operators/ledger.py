@@ -4,10 +4,10 @@ The rebuild looks back at most two rows: a row's opening balance depends on the
 previous row's closing balance, which may itself be filled from that row's own
 opening, which depends on the row before it. That bound is what lets the work
 be split: the reconstruction below never needs a wallet's whole history in one
-task. A wallet's rows are cut into id buckets, each bucket is ordered and
-solved on its own, and only the first two rows of each bucket are solved again
-from a small side table holding the first and last two rows of every bucket.
-One wallet holding a large share of all rows therefore spreads over many tasks.
+task. A wallet's rows are cut into id buckets, and each bucket is ordered and
+solved on its own; a small table holds, for every bucket, the number of rows
+before it and the last two of them. One wallet holding a large share of all rows
+therefore spreads over many tasks.
 
 Rules, first match wins, for the opening balance (``total_before``):
 
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.config import MONEY, STANDARDISED_COLUMNS, FeeSchedule, LedgerPolicy
 from ledgerlake.functions.fees import tiered_fee
-from ledgerlake.llm.storage import stored
+from ledgerlake.sources.storage import stored
 
 # Columns, besides the id, that order rows sharing an id, so results are repeatable.
 TIEBREAK_COLUMNS = [
@@ -52,6 +52,9 @@ _NULL_ID_BUCKET = -(1 << 40)
 # Money units per bucket of rows without an id, which are cut by type and amount.
 NULL_ID_AMOUNT_WIDTH = 100
 
+# What names a bucket: the wallet, its run of ids, and the cuts of rows without an id.
+BUCKET = ["_wkey", "_wnull", "_bucket", "_type", "_step"]
+
 _CLOSE = "total_balance_after_transaction"
 
 
@@ -124,114 +127,94 @@ def _lags(window: Window, prefix: str) -> dict[str, Column]:
     }
 
 
-def reconstruct_by_wallet_window(
-    df: DataFrame,
-    policy: LedgerPolicy | None = None,
-    wallet: str = "myphone",
-    order: list[Column] | None = None,
-    carry: tuple = (),
-    rank_base: str | None = None,
-) -> DataFrame:
-    """The rebuild with one window per wallet.
-
-    Simple and exact, but a wallet's whole history is sorted in one task, so
-    a hot wallet bounds the job. Used for small inputs and as the reference
-    the distributed rebuild is tested against. ``rank_base`` names a column
-    holding, per wallet, the number of ledger rows before the given ones
-    (for rebuilding only the tail of a ledger); ranks start after it.
-    """
-    policy = policy or LedgerPolicy()
-    order = order or ledger_order()
-    w = Window.partitionBy(wallet).orderBy(*order)
-    rank = F.row_number().over(w)
-    if rank_base:
-        rank = rank + F.col(rank_base)
-    out = df.withColumn("ranked", rank.cast("int")).withColumns(_lags(w, "_"))
-    out = _solve_rows(out, policy, F.col("ranked") == 1, F.col("ranked") == 2, "_")
-    return out.select(*STANDARDISED_COLUMNS, "ranked", "total_before", *carry)
-
-
-def reconstruct_by_id_buckets(
-    df: DataFrame,
-    policy: LedgerPolicy | None = None,
-    wallet: str = "myphone",
-    id_col: str = "transaction_id",
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
-    carry: tuple = (),
-    rank_base: str | None = None,
-) -> DataFrame:
-    """The rebuild with each wallet cut into id buckets of ``bucket_width`` ids.
+def id_buckets(df: DataFrame, wallet: str = "myphone", id_col: str = "transaction_id", width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """``df`` with the NULL-free columns ``BUCKET`` that cut each wallet's ledger into runs of ``width`` ids.
 
     Rows without an id come first in a ledger, ordered by type and amount, and
     are cut by those instead, so that many of them do not meet in one task.
-
-    Steps: order each (wallet, bucket) and solve rows from the third of the
-    bucket on, whose two predecessors lie in the same bucket; keep the first
-    and last two rows of every bucket in a side table (at most four rows per
-    bucket, so it is bounded by the id range, not by the wallet's size);
-    order that table per wallet, solve the first two rows of each bucket from
-    it and derive each bucket's rank offset; add the offsets to the other rows
-    with an equi-join on the bucket, which keeps their partitioning.
-    ``rank_base`` is as in :func:`reconstruct_by_wallet_window`.
     """
-    policy = policy or LedgerPolicy()
-    order = ledger_order(id_col)
     idc = F.col(id_col)
-    base = F.col(rank_base) if rank_base else F.lit(0)
-    keyed = df.withColumns(
+    return df.withColumns(
         {
             "_wnull": F.col(wallet).isNull(),
             "_wkey": F.coalesce(F.col(wallet), F.lit("")),
-            "_bucket": F.when(idc.isNull(), F.lit(_NULL_ID_BUCKET)).otherwise(
-                F.floor(idc / F.lit(bucket_width))
-            ).cast("long"),
-            # NULL-free and in ledger order: no type before any type, no amount before any amount.
+            "_bucket": F.when(idc.isNull(), F.lit(_NULL_ID_BUCKET)).otherwise(F.floor(idc / F.lit(width))).cast("long"),
+            # In ledger order: no type before any type, no amount before any amount.
             "_type": F.when(idc.isNull() & F.col("transaction_type").isNotNull(), F.concat(F.lit("="), "transaction_type")).otherwise(""),
             "_step": F.when(
                 idc.isNull(), F.coalesce(F.floor(F.col("amount") / NULL_ID_AMOUNT_WIDTH).cast("long"), F.lit(-(1 << 62)))
             ).otherwise(0),
         }
     )
-    bucket = ["_bucket", "_type", "_step"]
-    part = ["_wkey", "_wnull", *bucket]
-    w1 = Window.partitionBy(*part).orderBy(*order)
-    w1_all = w1.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first_pass = keyed.withColumns(
-        {"_rn": F.row_number().over(w1), "_cnt": F.count(F.lit(1)).over(w1_all), **_lags(w1, "_")}
+
+
+def bucket_starts(keyed: DataFrame, id_col: str = "transaction_id") -> DataFrame:
+    """One row per bucket: how many of the wallet's rows come before it, and the last two of them.
+
+    Only buckets that another one follows are searched for their last rows, so
+    for wallets that fit one bucket this is a count.
+    """
+    ledger = Window.partitionBy("_wkey", "_wnull").orderBy("_bucket", "_type", "_step")
+    counts = keyed.groupBy(*BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumns(
+        {
+            "_offset": F.coalesce(F.sum("_n").over(ledger.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+            "_followed": F.lead("_n").over(ledger).isNotNull(),
+        }
     )
-    # Three branches read the first pass; storing it avoids shuffling and
-    # sorting the whole ledger once per branch. It is not persisted: Spark would
-    # take a later read of the same, grown landing folder for the cached one.
-    first_pass = stored(first_pass, "ledger-first-pass")
-
-    # Rows with two predecessors inside their bucket: solved in place.
-    inner = first_pass.where(F.col("_rn") >= 3)
-    inner = _solve_rows(inner, policy, F.lit(False), F.lit(False), "_")
-
-    # First and last two rows of every bucket, ordered per wallet.
-    edges = first_pass.where((F.col("_rn") <= 2) | (F.col("_rn") >= F.col("_cnt") - 1)).select(
-        *STANDARDISED_COLUMNS, *carry, *part, "_rn", "_cnt", base.alias("_base")
+    backwards = Window.partitionBy(*BUCKET).orderBy(
+        F.col(id_col).desc_nulls_last(), *[F.col(c).desc_nulls_last() for c in TIEBREAK_COLUMNS]
     )
-    w2 = Window.partitionBy("_wkey", "_wnull").orderBy(*bucket, *order)
-    w2_run = w2.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    edges = edges.withColumns(
+    tails = keyed.join(counts.where("_followed").select(*BUCKET), BUCKET, "left_semi")
+    tails = tails.withColumn("_back", F.row_number().over(backwards)).where(F.col("_back") <= 2)
+    row = F.struct(F.col("transaction_type").alias("type"), F.col(_CLOSE).alias("close"), F.col("amount").alias("amount"))
+    ends = tails.groupBy(*BUCKET).agg(
+        F.max(F.when(F.col("_back") == 1, row)).alias("_last"), F.max(F.when(F.col("_back") == 2, row)).alias("_second")
+    )
+    table = counts.join(ends, BUCKET, "left").withColumns(
         {
-            "_pos": F.row_number().over(w2),
-            "_rows_through": F.sum(F.when(F.col("_rn") == 1, F.col("_cnt"))).over(w2_run),
-            **_lags(w2, "_e"),
+            "_before1": F.lag("_last", 1).over(ledger),
+            "_before2": F.when(F.lag("_n", 1).over(ledger) >= 2, F.lag("_second", 1).over(ledger)).otherwise(F.lag("_last", 2).over(ledger)),
         }
     )
-    edges = edges.withColumn("_offset", F.col("_rows_through") - F.col("_cnt"))
-    heads = edges.where(F.col("_rn") <= 2)
-    heads = heads.withColumn("ranked", (F.col("_base") + F.col("_offset") + F.col("_rn")).cast("int"))
-    heads = _solve_rows(heads, policy, F.col("ranked") == 1, F.col("ranked") == 2, "_e")
-
-    offsets = edges.where(F.col("_rn") == 1).select(*part, (F.col("_offset") + F.col("_base")).alias("_offset"))
-    inner = inner.join(offsets, part, "inner").withColumn(
-        "ranked", (F.col("_offset") + F.col("_rn")).cast("int")
+    return table.select(*BUCKET, "_offset", "_before1", "_before2")
+
+
+def rebuild_balances(
+    df: DataFrame,
+    policy: LedgerPolicy | None = None,
+    wallet: str = "myphone",
+    id_col: str = "transaction_id",
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    carry: tuple = (),
+    rank_base: str | None = None,
+) -> DataFrame:
+    """Ranks, openings, filled balances and amounts, with each wallet cut into id buckets.
+
+    A first pass over a few columns gives :func:`bucket_starts`, a table with a
+    row per bucket, which is stored. The rows are then shuffled and sorted once,
+    by bucket; a bucket's first two rows take their predecessors from that
+    table. ``rank_base`` names a column holding, per wallet, the number of
+    ledger rows before the given ones (for rebuilding only the tail of a
+    ledger); ranks start after it.
+    """
+    policy = policy or LedgerPolicy()
+    keyed = id_buckets(df, wallet, id_col, bucket_width)
+    starts = stored(bucket_starts(keyed, id_col), "ledger-buckets")
+    place = Window.partitionBy(*BUCKET).orderBy(*ledger_order(id_col))
+    rows = keyed.join(starts, BUCKET).withColumns({"_rn": F.row_number().over(place), **_lags(place, "_")})
+    rows = rows.withColumns(
+        {
+            **{f"_p1_{c}": F.when(F.col("_rn") > 1, F.col(f"_p1_{c}")).otherwise(F.col(f"_before1.{c}")) for c in ("type", "close", "amount")},
+            **{
+                f"_p2_{c}": F.when(F.col("_rn") > 2, F.col(f"_p2_{c}")).when(F.col("_rn") == 2, F.col(f"_before1.{c}")).otherwise(F.col(f"_before2.{c}"))
+                for c in ("type", "close")
+            },
+            "ranked": ((F.col(rank_base) if rank_base else F.lit(0)) + F.col("_offset") + F.col("_rn")).cast("int"),
+        }
     )
-    cols = [*STANDARDISED_COLUMNS, "ranked", "total_before", *carry]
-    return inner.select(*cols).unionByName(heads.select(*cols))
+    rows = _solve_rows(rows, policy, F.col("ranked") == 1, F.col("ranked") == 2, "_")
+    return rows.select(*STANDARDISED_COLUMNS, "ranked", "total_before", *carry)
 
 
 def reprice(df: DataFrame, schedule: FeeSchedule | None = None) -> DataFrame:
@@ -239,50 +222,24 @@ def reprice(df: DataFrame, schedule: FeeSchedule | None = None) -> DataFrame:
     return df.withColumn("commission", tiered_fee(F.col("transaction_type"), F.col("amount"), schedule))
 
 
-# Rows up to which one wallet's history is sorted in a single task.
-SINGLE_TASK_WALLET_ROWS = 2_000_000
-
-
-def largest_wallet_rows(df: DataFrame, wallet: str = "myphone") -> int:
-    """Row count of the busiest wallet: one hash aggregation over the wallet column."""
-    row = df.groupBy(wallet).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("_m")).first()
-    return int(row["_m"] or 0)
-
-
 def reconstruct(
     standardised: DataFrame,
     policy: LedgerPolicy | None = None,
     schedule: FeeSchedule | None = None,
     *,
-    method: str = "auto",
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
-    single_task_rows: int = SINGLE_TASK_WALLET_ROWS,
     carry: tuple = (),
     rank_base: str | None = None,
 ) -> DataFrame:
     """The reconstructed ledger: ranks, openings, filled balances and amounts, repriced fees.
 
-    ``method`` is ``buckets`` (the distributed rebuild), ``window`` (one
-    window per wallet) or ``auto``: one window per wallet when the busiest
-    wallet has at most ``single_task_rows`` rows (measured with one
-    aggregation of the wallet column), else buckets. All give the same rows.
-    ``carry`` names extra columns passed through unchanged, such as the
-    values before repair. ``rank_base`` rebuilds a ledger's tail (see
-    :func:`reconstruct_by_wallet_window`).
+    ``carry`` names extra columns passed through unchanged, such as the values
+    before repair. ``rank_base`` rebuilds a ledger's tail (see
+    :func:`rebuild_balances`).
     """
     extra = (rank_base,) if rank_base else ()
     rows = standardised.select(*STANDARDISED_COLUMNS, *carry, *extra)
-    if method == "auto":
-        method = "window" if largest_wallet_rows(rows) <= single_task_rows else "buckets"
-    if method == "window":
-        rebuilt = reconstruct_by_wallet_window(rows, policy, carry=tuple(carry), rank_base=rank_base)
-    elif method == "buckets":
-        rebuilt = reconstruct_by_id_buckets(
-            rows, policy, bucket_width=bucket_width, carry=tuple(carry), rank_base=rank_base
-        )
-    else:
-        raise ValueError(f"unknown method {method!r}")
-    return reprice(rebuilt, schedule)
+    return reprice(rebuild_balances(rows, policy, bucket_width=bucket_width, carry=tuple(carry), rank_base=rank_base), schedule)
 
 
 # The steps one at a time, for callers composing their own ledger job. Each

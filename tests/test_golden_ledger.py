@@ -35,9 +35,9 @@ def ledger(spark):
     return reconstruct(standardize(raw_from_landed_lines(lines_df(spark))), bucket_width=2).cache()
 
 
-@pytest.mark.parametrize("method", ["buckets", "window"])
-def test_reconstructed_values(spark, method):
-    rows = reconstruct(standardize(raw_from_landed_lines(lines_df(spark))), method=method, bucket_width=2).collect()
+@pytest.mark.parametrize("width", [2, 1000])
+def test_reconstructed_values(spark, width):
+    rows = reconstruct(standardize(raw_from_landed_lines(lines_df(spark))), bucket_width=width).collect()
     got = {
         r.transaction_id: (r.ranked, str(r.total_before), str(r.amount), str(r.total_balance_after_transaction),
                            str(r.commission))

@@ -25,8 +25,8 @@ def _diff(a, b):
 @pytest.mark.parametrize("width", [1, 3, 50])
 def test_buckets_equal_one_window_on_odd_rows(spark, data_root, width):
     std = stages.standardised(spark, f"{data_root}/odd").cache()
-    by_window = reconstruct(std, method="window")
-    by_buckets = reconstruct(std, method="buckets", bucket_width=width)
+    by_window = reprice(reconstruct_stepwise(std))
+    by_buckets = reconstruct(std, bucket_width=width)
     assert _diff(by_window, by_buckets) == (0, 0)
     assert by_buckets.count() == std.count()
 
@@ -38,7 +38,7 @@ def test_single_steps_equal_the_whole_rebuild(spark, data_root):
 
 def test_many_rows_without_an_id_keep_their_order_across_buckets(spark, data_root):
     std = stages.standardised(spark, f"{data_root}/odd").withColumn("transaction_id", F.lit(None).cast("int")).cache()
-    assert _diff(reconstruct(std, method="window"), reconstruct(std, method="buckets")) == (0, 0)
+    assert _diff(reprice(reconstruct_stepwise(std)), reconstruct(std)) == (0, 0)
 
 
 def test_ranks_are_a_permutation_per_wallet(spark, data_root):

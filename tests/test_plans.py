@@ -39,7 +39,7 @@ def test_no_python_evaluation(spark, data_root, capsys, query):
 
 def test_shift_query_scans_the_ledger_once(spark, data_root, capsys):
     plan = _plan(gold.branch_day_earnings(spark, f"{data_root}/sf0.001"), capsys, mode="simple")
-    assert len(re.findall(r"FileScan parquet", plan)) == 1
+    assert len(re.findall(r"FileScan parquet.*wallet_txn_lines", plan)) == 1
 
 
 def test_listing_report_reads_only_its_columns(spark, data_root, capsys):

@@ -67,20 +67,20 @@ def test_damaged_ledger_is_restored(spark, wallets):
             expected[tid] = (seq, opening, amount, closing)
     files = {str(i): "ledgers/east/2024/txn_2024-01-07.csv" for i in range(1, tid + 1)}
     std = standardize(raw_from_landed_lines(lines_df(spark, lines, files)))
-    for method in ("window", "buckets"):
-        got = reconstruct(std, method=method, bucket_width=3).collect()
+    for width in (3, 1 << 20):
+        got = reconstruct(std, bucket_width=width).collect()
         assert {r.customer_phone_number for r in got} == {"01011111111"}
         for r in got:
             seq, opening, amount, closing = expected[r.transaction_id]
             assert (r.ranked, r.total_before, r.amount, r.total_balance_after_transaction) == (
                 seq, opening, amount, closing
-            ), (method, r.transaction_id)
+            ), (width, r.transaction_id)
 
 
 def test_results_ignore_partitioning(spark, data_root):
     std = stages.standardised(spark, f"{data_root}/odd")
-    one = reconstruct(std.repartition(1), method="buckets", bucket_width=5).drop("ingestion_timestamp").cache()
-    many = reconstruct(std.repartition(7), method="buckets", bucket_width=5).drop("ingestion_timestamp")
+    one = reconstruct(std.repartition(1), bucket_width=5).drop("ingestion_timestamp").cache()
+    many = reconstruct(std.repartition(7), bucket_width=5).drop("ingestion_timestamp")
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
 
 

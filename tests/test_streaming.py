@@ -2,10 +2,8 @@
 
 import os
 
-import pytest
 from ledger_rows import GOLDEN, GOLDEN_FILES, lines_df, write_landing
-from ledgerlake.config import LEDGER_COLUMNS
-from ledgerlake.operators import ledger
+from ledgerlake.config import LEDGER_COLUMNS, RECONSTRUCTED_COLUMNS
 from ledgerlake.operators.cleaning import standardize
 from ledgerlake.operators.ledger import reconstruct
 from ledgerlake.operators.shifts import branch_day_earnings
@@ -13,6 +11,7 @@ from ledgerlake.plans.refresh import full_refresh
 from ledgerlake.sources.landed import raw_from_landed_files, raw_from_landed_lines
 from ledgerlake.streaming import jobs
 from ledgerlake.streaming.ingest import ingest_files
+from ledgerlake.streaming.state import BatchStore, ledger_state
 
 
 def _land_files(root, rows, stamp, files=None):
@@ -71,8 +70,6 @@ def test_ingest_takes_each_file_once_across_restarts(spark, scratch):
 
 
 def test_late_row_inside_a_long_ledger_rebuilds_only_its_tail(spark, scratch):
-    from ledgerlake.streaming.state import BatchStore, ledger_state
-
     # A made-up wallet; id 5 is keyed late into a re-entry file.
     rows = [
         f"{i},{t},{a},01011111111,Amal,{c},2024-01-07 09:{i:02d}:00,5.00,01000000001,East,{cash},false"
@@ -105,8 +102,6 @@ def test_late_row_inside_a_long_ledger_rebuilds_only_its_tail(spark, scratch):
 
 
 def test_a_replayed_micro_batch_takes_effect_once(spark, scratch):
-    from ledgerlake.streaming.state import BatchStore
-
     store = BatchStore(spark, f"{scratch}/state")
     handle = jobs.daily_profit_batch(store)
     raw = raw_from_landed_lines(lines_df(spark))
@@ -118,8 +113,12 @@ def test_a_replayed_micro_batch_takes_effect_once(spark, scratch):
     assert sorted(tuple(r) for r in store.read("earnings", store.committed()).collect()) == rows
 
 
+def _same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def _replayed(spark, scratch, batches):
-    """Land the batches one after the other; after each, the stream must equal the batch result so far."""
+    """Land the batches one after the other; after each, the stream and its stored ledger must equal the batch result so far."""
     root, state, ckpt = f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt"
     for i, rows in enumerate(batches):
         path = f"{root}/ledgers/a/2024/txn_2024-01-{i + 1:02d}.csv"
@@ -130,9 +129,10 @@ def _replayed(spark, scratch, batches):
         final = jobs.streaming_daily_profit(spark, root, state, ckpt, relative_paths=True)
         ledger = reconstruct(standardize(raw_from_landed_files(spark, root)))
         batch = branch_day_earnings(ledger)
-        cols = batch.columns
-        assert final.select(*cols).exceptAll(batch).count() == 0
-        assert batch.exceptAll(final.select(*cols)).count() == 0
+        assert _same_rows(final.select(*batch.columns), batch)
+        store = BatchStore(spark, state)
+        kept = [c for c in RECONSTRUCTED_COLUMNS if c not in ("ingestion_timestamp", "source_file")]
+        assert _same_rows(ledger_state(store, store.committed()).select(*kept), ledger.select(*kept))
 
 
 # Rows made up for these tests: id, type, amount, phone, name, closing, time, fee, wallet, branch, cash, cash-out.
@@ -144,10 +144,7 @@ def test_new_shift_with_a_fee_keyed_too_high_is_kept(spark, scratch):
     _replayed(spark, scratch, [[_row(1, "receive", "500.00", "500.00", 1, "5.00")], [_row(2, "receive", "500.00", "1000.00", 2, "10.00")]])
 
 
-@pytest.mark.parametrize("busiest", [None, 10**9])
-def test_rows_with_equal_or_missing_ids_survive_later_batches(spark, scratch, monkeypatch, busiest):
-    if busiest:  # so many rows that wallets are rebuilt by id buckets
-        monkeypatch.setattr(ledger, "largest_wallet_rows", lambda rows: busiest)
+def test_rows_with_equal_or_missing_ids_survive_later_batches(spark, scratch):
     _replayed(spark, scratch, [
         [_row(7, "receive", "", "500.00", 1, "10.00"), _row(7, "receive", "300.00", "800.00", 1, "1.00"), _row("", "send", "100.00", "", 1, "0.00")],
         [_row(7, "receive", "200.00", "1000.00", 1, "7.00"), _row("", "receive", "50.00", "50.00", 1, "6.00")],
@@ -155,6 +152,15 @@ def test_rows_with_equal_or_missing_ids_survive_later_batches(spark, scratch, mo
     ])
 
 
+def test_rows_without_a_wallet_are_kept_once(spark, scratch):
+    no_wallet = lambda *cells: _row(*cells).replace("01000000001", "")
+    _replayed(spark, scratch, [
+        [no_wallet(1, "receive", "500.00", "500.00", 1, "5.00")],
+        [no_wallet(2, "receive", "300.00", "800.00", 1, "5.00")],
+        [no_wallet(3, "send", "100.00", "", 1, "5.00"), _row(4, "receive", "100.00", "100.00", 1, "5.00")],
+    ])
+
+
 def test_jobs_without_any_landed_file(spark, scratch):
     os.makedirs(f"{scratch}/landing/ledgers/a/2024")
     args = lambda name: (spark, f"{scratch}/landing", f"{scratch}/{name}", f"{scratch}/{name}-ckpt")
