@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import mixing, ngram_join, packing, quality_votes, toxicity
-from ledgerlake.llm.storage import stored, written_place
+from ledgerlake.sources.storage import stored, written_place
 from ledgerlake.sources.tables import load_table
 
 
