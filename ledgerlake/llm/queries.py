@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import language_model, license_scan, link_trust, maxscore, mixing, ngram_join, packing, quality_votes, token_counts, toxicity
+from ledgerlake.llm import language_model, license_scan, link_trust, maxscore, merkle, mixing, ngram_join, packing, quality_votes, token_counts, toxicity
 from ledgerlake.sources.tables import load_table
 
 URL_RULES = [
@@ -79,3 +79,18 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     return maxscore.top_matches(load_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proofs that documents belong to one signed manifest, and which of them fail after some rows were altered.
+
+    A seventh of the documents has its length changed by one to see the proofs catch it.
+    """
+    docs = load_table(spark, tables_dir, "documents")
+    altered = F.col("n_chars") + (F.crc32(F.col("doc_id").cast("string")) % 7 == 0).cast("long")
+    digest = lambda n_chars: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), digest(altered).alias("altered"))
+    folded = merkle.fold(F.col("altered"), F.col("before"), F.col("after"))
+    siblings = F.array_join(F.zip_with("before", "after", lambda b, a: F.concat(b, a)), "")
+    proofs = merkle.prove_rows(leaves).select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
