@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import language_model, license_scan, link_trust, maxscore, merkle, mixing, ngram_join, packing, quality_votes, token_counts, toxicity
+from ledgerlake.llm import alignment, language_model, license_scan, link_trust, maxscore, merkle, mixing, ngram_join, packing, quality_votes, token_counts, toxicity
 from ledgerlake.sources.tables import load_table
 
 URL_RULES = [
@@ -94,3 +94,8 @@ def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
     siblings = F.array_join(F.zip_with("before", "after", lambda b, a: F.concat(b, a)), "")
     proofs = merkle.prove_rows(leaves).select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"))
     return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document's tokens under a byte-level vocabulary correspond to those of a sentencepiece model."""
+    return alignment.alignment(load_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
