@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import alignment, language_model, license_scan, link_trust, maxscore, merkle, mixing, ngram_join, packing, quality_votes, token_counts, toxicity
+from ledgerlake.llm import alignment, language_model, license_scan, link_trust, maxscore, merkle, mixing, ngram_join, packing, quality_votes, token_counts, token_files, toxicity
 from ledgerlake.sources.tables import load_table
 
 URL_RULES = [
@@ -99,3 +99,9 @@ def manifest_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each document's tokens under a byte-level vocabulary correspond to those of a sentencepiece model."""
     return alignment.alignment(load_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's ids lie in the compressed corpus, and their checksum, from the files as read back."""
+    found = token_files.corpus_ids(spark, load_table(spark, tables_dir, "documents"), _vocabulary("word_bpe_49k.json"), end=1)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -64,8 +64,8 @@ class WordEndMerges:
             found += self.pattern.findall(text)
         return len(parts) - 1, found
 
-    def count_merged(self, pieces: list[str]) -> np.ndarray:
-        """Symbols left of each piece once no merge rule applies."""
+    def count_merged(self, pieces: list[str], kept: list[tuple[np.ndarray, np.ndarray]] | None = None) -> np.ndarray:
+        """Symbols left of each piece once no merge rule applies; ``kept`` gets the pieces' numbers and these symbols."""
         if not pieces:
             return np.zeros(0, np.int64)
         encoded = [p.encode() for p in pieces]
@@ -95,8 +95,12 @@ class WordEndMerges:
             symbols[hit] = self.merged[rank[hit]]
             left -= np.bincount(owner[hit], minlength=len(left))
             keep = np.repeat(best < none, sizes)  # finished sequences leave the array
+            if kept is not None:
+                kept.append((owner[~keep], symbols[~keep]))
             keep[hit + 1] = False
             symbols, owner = symbols[keep], owner[keep]
+        if kept is not None:
+            kept.append((owner, symbols))
         return left
 
     def count_words(self, words: list[str]) -> np.ndarray:
