@@ -15,7 +15,7 @@ import zlib
 import numpy as np
 
 # Ids per block, and the least that a small file is cut into.
-BLOCK_IDS, LEAST_BLOCK = 4096, 1024
+BLOCK_IDS, LEAST_BLOCK = 2048, 1024
 # A small file is cut into about so many blocks.
 BLOCKS = 512
 # Slots of a block's memory of what followed a context, as a power of two.
@@ -86,11 +86,11 @@ def encode(ids: np.ndarray) -> dict[str, np.ndarray]:
     sizes = np.array([n, size], np.int64)
     if not n:
         return {"sizes": sizes, "table": np.zeros(0, np.uint32), "words": np.zeros(0, np.uint32), "lengths": np.zeros(0, np.uint32), "checks": np.zeros(0, np.uint32)}
-    padded = np.full(blocks * size, ids[-1], np.int64)
-    padded[:n] = ids
-    checks = [zlib.crc32(row) for row in padded.reshape(blocks, size).astype("<u4")]
-    steps = np.ascontiguousarray(padded.reshape(blocks, size).T)
-    table = _frequencies(padded)
+    padded = np.full((blocks, size), ids[-1], "<u4")
+    padded.reshape(-1)[:n] = ids
+    checks = [zlib.crc32(row) for row in padded]
+    table = _frequencies(padded.reshape(-1))
+    steps = np.ascontiguousarray(padded.T, np.int64)
     starts, parts = _rest(table), table.astype(np.uint64)
     mixer = _Mixer(blocks)
     low, width = np.zeros(blocks, np.uint64), np.full(blocks, np.iinfo(np.uint64).max)

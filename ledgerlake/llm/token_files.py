@@ -13,14 +13,18 @@ packed by zlib.
 from __future__ import annotations
 
 import functools
+import json
+import os
 import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,7 +32,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerlake.llm import token_codec
-from ledgerlake.llm.token_counts import REMEMBERED_WORDS, load_merges
+from ledgerlake.llm.token_counts import PRE_TOKENS, REMEMBERED_WORDS, _byte_symbols, load_merges
 from ledgerlake.llm.words import split_words
 from ledgerlake.sources.storage import new_folder, stored
 
@@ -36,37 +40,47 @@ MAGIC = b"TOKENIDS"
 # A document without an id is marked in the second array.
 SECTIONS = {"doc_ids": "<i8", "without_id": "|u1", "doc_lengths": "<i8", "sizes": "<i8", "table": "<u4", "lengths": "<u4", "checks": "<u4", "words": "<u4"}
 # Ids of a file, about: what a task codes at a time.
-FILE_IDS = 6_000_000
+FILE_IDS = 4_000_000
 # Words of text tokenised together, about.
 WORDS_AT_ONCE = 1_000_000
 
 
 class WordIds:
-    """The ids of each word, as bytes, under a vocabulary that merges only inside words."""
+    """The ids of each word, as bytes, under a vocabulary that merges only inside words.
+
+    Its tokens at the end of a word are those of the word's bytes followed by one
+    that no text holds, and it merges in order of ids, which is what tiktoken does.
+    """
+
+    END_OF_WORD = b"\xff"
 
     def __init__(self, path: str):
-        self.merges, self.slow = load_merges(path), Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        end, special = spec["model"]["end_of_word_suffix"], {t["content"] for t in spec["added_tokens"]}
+        byte = {s: b for b, s in enumerate(_byte_symbols())}
+        ranks = {}
+        for token, i in spec["model"]["vocab"].items():
+            if token not in special:
+                ranks[bytes(byte[c] for c in token.removesuffix(end)) + self.END_OF_WORD * token.endswith(end)] = i
+        self.merge = tiktoken.Encoding(os.path.basename(path), pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+        self.pieces, self.slow = load_merges(path), Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
+    def ids_of(self, word: str) -> list[int]:
+        if word.isascii() and word.isalpha():
+            return self.merge(word.lower().encode() + self.END_OF_WORD)
+        if self.pieces.special.search(word):
+            return self.slow.encode(word, add_special_tokens=False).ids
+        return [i for piece in self.pieces.pre_tokens(word)[1] for i in self.merge(piece.encode() + self.END_OF_WORD)]
+
     def look_up(self, words: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
-        for w in new:
-            if self.merges.special.search(w):
-                self.known[w] = np.array(self.slow.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
-        plain = [w for w in new if w not in self.known]
-        pieces = [self.merges.pre_tokens(w)[1] for w in plain]
-        kept: list[tuple[np.ndarray, np.ndarray]] = []
-        counts = self.merges.count_merged([p for found in pieces for p in found], kept)
-        if kept:
-            owner, ids = (np.concatenate(x) for x in zip(*kept))
-            ids = ids[np.argsort(owner, kind="stable")].astype("<u4").tobytes()
-        else:
-            ids = b""
-        ends = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], np.cumsum([len(found) for found in pieces], dtype=np.int64)]).astype(np.int64)] * 4
-        self.known.update((w, ids[a:b]) for w, a, b in zip(plain, ends.tolist(), ends[1:].tolist()))
-        return [self.known[w] for w in words]
+        for word in words:
+            if word not in self.known:
+                self.known[word] = array("I", self.ids_of(word)).tobytes()
+        return [self.known[word] for word in words]
 
 
 @functools.lru_cache(maxsize=2)
