@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.sources.storage import stored
 
-# Vectors per shard and queries per block at most: what one task compares.
-SHARD_ROWS = 100_000
-QUERY_ROWS = 10_000
+# Components of the vectors in a shard, and of the queries in a block, at most: what one task compares.
+SHARD_VALUES = 6_400_000
+QUERY_VALUES = 640_000
 # Terms probed at a time after the essential ones.
 PROBED = 8
 # Rows scored in full to begin with, which give the first bar to pass.
@@ -99,13 +99,14 @@ def top_matches(vectors: DataFrame, is_query, *, k: int = 5, scale: int = 256) -
     vec_id and score, ties to the smaller vec_id, and fewer than k rows if there
     are fewer vectors. Null vectors and those with null or non-finite components
     take no part; shorter vectors count as ending in zeros; a query's own id
-    never matches it. Repeated ids count once each, with any one of their rows.
+    never matches it. Repeated ids count once each, with the vector that comes first
+    when compared component by component.
     """
     spark = vectors.sparkSession
-    whole = stored(whole_vectors(vectors, scale).dropDuplicates(["vec_id"]), "whole-vectors")
+    whole = stored(whole_vectors(vectors, scale).groupBy("vec_id").agg(F.min("terms").alias("terms")), "whole-vectors")
     total, queries, width = whole.agg(F.count("*"), F.count_if(is_query), F.max(F.size("terms"))).first()
-    shards = max(spark.sparkContext.defaultParallelism, -(-total // SHARD_ROWS))
-    blocks = max(1, -(-queries // QUERY_ROWS))
+    shards = max(spark.sparkContext.defaultParallelism, -(-total * (width or 1) // SHARD_VALUES))
+    blocks = max(1, -(-queries * (width or 1) // QUERY_VALUES))
     place = F.abs(F.xxhash64("vec_id") % 2**40)
     rows = whole.select("vec_id", "terms", (place % shards).alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     asked = whole.where(is_query).select("vec_id", "terms", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), (place % blocks).cast("int").alias("block"))

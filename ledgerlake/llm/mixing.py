@@ -76,12 +76,13 @@ def whole_units(weights: dict[str, float]) -> dict[str, int]:
     return {s: max(1, round(PERIOD * w / total)) for s, w in weights.items()}
 
 
-def mix_plan(docs: DataFrame, weights: dict[str, float] | None = None, *, block_rows: int = 64) -> DataFrame:
+def mix_plan(docs: DataFrame, weights: dict[str, float] | None = None, *, power: float = 0.0, block_rows: int = 64) -> DataFrame:
     """``docs`` with mix_block (of its source), mix_slot and mix_position, its place in the mixed corpus.
 
-    ``weights`` gives each source's target share of the documents; without it,
-    all sources weigh the same, and a source that it does not name weighs as
-    much as the smallest named one. A source's documents are taken in a fixed
+    ``weights`` gives each source's target share of the documents; a source that
+    it does not name weighs as much as the smallest named one. Without it, a source
+    weighs its number of documents to the ``power``: at 0 all weigh the same, at 1
+    as much as they hold, and between the two, small sources are raised. A source's documents are taken in a fixed
     random order, in blocks of ``block_rows``. Every row is placed, repeated
     rows and those without a source (a source of their own) included: once a
     source has run out, the others share its slots. Positions are unique; they
@@ -95,8 +96,8 @@ def mix_plan(docs: DataFrame, weights: dict[str, float] | None = None, *, block_
         "row", F.concat(F.lit("="), F.col("row.source")).alias("name"), F.xxhash64("row").alias("order")
     ).withColumn("name", F.coalesce("name", F.lit("")))  # the source's name after "=", or nothing for a null
     sizes = {r["name"]: r["n"] for r in rows.groupBy("name").agg(F.count("*").alias("n")).collect()}
-    least = min(weights.values()) if weights else 1.0
-    units = whole_units({s: (weights or {}).get(s[1:], least) if s else least for s in sorted(sizes)}) if sizes else {}
+    weigh = (lambda s: weights.get(s[1:], min(weights.values())) if s else min(weights.values())) if weights else lambda s: sizes[s] ** power
+    units = whole_units({s: weigh(s) for s in sorted(sizes)}) if sizes else {}
     plan = phases({s: -(-n // block_rows) for s, n in sizes.items()}, units)
     spark = docs.sparkSession
     places = spark.createDataFrame(plan, "name string, first_block long, end_block long, slots array<long>, period long")
@@ -121,8 +122,8 @@ def mix_plan(docs: DataFrame, weights: dict[str, float] | None = None, *, block_
     )
 
 
-def mixed_corpus(docs: DataFrame, weights: dict[str, float] | None = None, *, block_rows: int = 64) -> DataFrame:
+def mixed_corpus(docs: DataFrame, weights: dict[str, float] | None = None, *, power: float = 0.0, block_rows: int = 64) -> DataFrame:
     """``docs`` with the same columns, in mixed order: partition by partition, and within each."""
-    placed = mix_plan(docs, weights, block_rows=block_rows)
+    placed = mix_plan(docs, weights, power=power, block_rows=block_rows)
     ordered = placed.repartitionByRange("mix_position").sortWithinPartitions("mix_position")
     return ordered.select(*docs.columns)

@@ -25,8 +25,8 @@ def _vocabulary(name: str) -> str:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in a corpus that mixes all sources in equal shares."""
-    return mixing.mix_plan(load_table(spark, tables_dir, "documents").select("doc_id", "source"))
+    """Every document's place in a corpus that mixes the sources by the square root of their sizes."""
+    return mixing.mix_plan(load_table(spark, tables_dir, "documents").select("doc_id", "source"), power=0.5)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

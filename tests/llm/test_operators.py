@@ -70,8 +70,8 @@ def test_packing_restores_every_document(docs, empty):
 
 
 def test_packed_sequences_keep_the_mix_of_sources(spark):
-    # Invented: two sources of 600 texts, and a large one that goes on alone after they end.
-    sizes = {"one": 600, "two": 600, "large": 1800}
+    # Invented: two sources of 400 texts, and a large one that goes on alone after they end.
+    sizes = {"one": 400, "two": 400, "large": 2400}
     rows = [(s, "word " * rng.choice([100, 300, 500, 800])) for s, count in sizes.items() for _ in range(count)]
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string, text string")
     mixed = stored(corpus_pipeline.mix_sources(spark, docs, ""), "mixed")
@@ -83,10 +83,20 @@ def test_packed_sequences_keep_the_mix_of_sources(spark):
         lengths[r.sequence_id] += r.length
     assert max(lengths.values()) <= 2048 and all(r.offset + r.length <= lengths[r.sequence_id] for r in packed)
     fifths = [Counter(r.source for r in packed if r.sequence_id * 5 // last == t) for t in range(5)]
-    assert all(abs(c[s] / c.total() - 1 / 3) < 0.15 for c in fifths[:2] for s in sizes)
+    weights = {s: n**0.5 / sum(m**0.5 for m in sizes.values()) for s, n in sizes.items()}
+    assert all(abs(c[s] / c.total() - weights[s]) < 0.15 for c in fifths[:2] for s in sizes)
     assert fifths[4]["large"] / fifths[4].total() > 0.9
 
 
+def test_dropping_stages_tell_rows_with_equal_or_missing_ids_apart(spark):
+    # Invented: a story with a near and an exact copy, another story under a used id, and junk.
+    other = " ".join(rng.choice(VOCABULARY, 120))
+    rows = [(None, STORY), (None, STORY + " more"), (7, STORY), (7, other), (None, "# $ %"), (8, None)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "documents")
+    assert Counter(r.text for r in corpus_pipeline.drop_copies(spark, docs, "").collect()) == Counter([STORY, other, "# $ %", None])
+    assert not {"# $ %", None} & {r.text for r in corpus_pipeline.drop_junk(spark, docs, "").collect()}
+
+
 def test_quality_measures_equal_a_plain_count(docs, empty):
     def plain(text):
         words, lines, seen = _words(text), (text or "").split("\n"), set()
@@ -143,6 +153,13 @@ def test_language_model_equals_plain_counts(docs, empty):
     assert {r.score for r in language_model.score_texts(docs, F.lit(False)).collect()} == {0.0}
 
 
+def test_mix_weighs_sources_by_a_power_of_their_sizes(spark):
+    rows = spark.range(4500).selectExpr("id AS doc_id", "IF(id < 4000, 'big', 'small') AS source")
+    first = mixing.mix_plan(rows, power=0.5, block_rows=10).where("mix_slot < 100").groupBy("source").count().collect()
+    small = 500**0.5 / (500**0.5 + 4000**0.5)
+    assert abs({r["source"]: r["count"] for r in first}["small"] / 1000 - small) <= 0.011
+
+
 def test_mix_stays_within_a_block_of_its_weights(spark, docs, empty):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 2000, "big").when(F.col("id") < 2900, "mid").alias("source"))
     mixed = sorted(mixing.mix_plan(rows, {"big": 0.5, "mid": 0.3}, block_rows=10).collect(), key=lambda r: r.mix_position)
