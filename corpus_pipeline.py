@@ -8,6 +8,7 @@ rows. The last one returns each document's place in the packed sequences.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,15 @@ from ledgerlake.sources.storage import stored, written_place
 from ledgerlake.sources.tables import load_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` less the rows that ``rejected`` names by doc_id.
+
+    It sees each row under a number of its own, so repeated and missing ids do no
+    harm. ``docs`` must be read from files that Spark wrote.
+    """
+    rows = docs.withColumn("row_place", written_place())
+    out = rejected(rows.withColumn("doc_id", F.col("row_place")).drop("row_place")).select(F.col("doc_id").alias("row_place"))
+    return rows.join(out, "row_place", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,17 +38,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the voting quality rules keep."""
-    return _without(docs, quality_votes.quality(docs).where(~F.col("kept")))
+    return _without(docs, lambda rows: quality_votes.quality(rows).where(~F.col("kept")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
-    return _without(docs, ngram_join.similar_documents(docs).where("doc_id != component_id"))
+    """The first document of each group of near copies."""
+    return _without(docs, lambda rows: ngram_join.similar_documents(rows).where("doc_id != component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, in an order that mixes the sources in equal shares."""
-    return mixing.mixed_corpus(docs)
+    """All documents, in an order that mixes the sources by the square root of their sizes."""
+    return mixing.mixed_corpus(docs, power=0.5)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
