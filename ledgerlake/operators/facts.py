@@ -89,11 +89,14 @@ def fact_transactions(
     return rows.select(*FACT_TRANSACTION_COLUMNS, *keep)
 
 
-def fact_branch_daily(ledger: DataFrame, branches: DataFrame, dates: DataFrame) -> DataFrame:
-    """Per shift with both keys looked up: positions, outflow, profit and the shift verdict."""
+def fact_branch_daily(ledger: DataFrame, branches: DataFrame, dates: DataFrame, *, keep: list[str] | None = None) -> DataFrame:
+    """Per shift with both keys looked up: positions, outflow, profit and the shift verdict.
+
+    ``keep`` adds columns of the shifts, such as ``branch_name`` and ``date``.
+    """
     shifts = branch_day_earnings(ledger)
     blk = branches.select(F.col("branch_name").alias("_bn"), "branch_key")
     dlk = F.broadcast(dates.select(F.col("full_date").alias("_d"), "date_key"))
     out = shifts.join(blk, shifts["branch_name"] == blk["_bn"], "left")
     out = out.join(dlk, out["date"] == dlk["_d"], "left")
-    return out.select(*FACT_DAILY_COLUMNS)
+    return out.select(*(keep or []), *FACT_DAILY_COLUMNS)

@@ -12,11 +12,12 @@ from __future__ import annotations
 import datetime
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.sources.storage import stored
+
 # Target rows per range.
 ROWS_PER_RANGE = 1_000_000
 # Sampled rows, about, that place the boundaries, whatever the input's size; a range needs so many of them.
@@ -76,13 +77,13 @@ def ordinal_keys(
 ) -> DataFrame:
     """Add ``key``: 1..n over the distinct rows of ``df`` ordered by ``columns`` ascending, NULLs first.
 
-    The rows must be distinct in ``columns``. The input is persisted and
-    counted once to place the ranges. An unset size takes this module's
+    The rows must be distinct in ``columns``. The input is stored and counted
+    once to place the ranges. An unset size takes this module's
     default at call time.
     """
     rows_per_range = ROWS_PER_RANGE if rows_per_range is None else rows_per_range
     order = [F.col(c).asc_nulls_first() for c in columns]
-    rows = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = stored(df, "rows-to-number")
     n = rows.count()
     ranges = min(math.ceil(n / rows_per_range), SAMPLE_ROWS // SAMPLES_PER_RANGE)
     bounds = []

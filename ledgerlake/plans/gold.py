@@ -91,6 +91,9 @@ class GoldTables:
             branches=self.branch, match_branch=match_branch, keep=keep,
         )
 
+    def fact_transactions(self) -> DataFrame:
+        return expect_or_drop(self.fact_transactions_pre(), R8_FACT_TRANSACTIONS)
+
     def fact_daily_pre(self) -> DataFrame:
         return facts.fact_branch_daily(self.ledger, self.branch, self.date)
 
