@@ -53,6 +53,8 @@ class WordIds:
     """
 
     END_OF_WORD = b"\xff"
+    # The vocabulary's pre-tokens in lower-case ASCII words, which are most words.
+    PLAIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
@@ -63,13 +65,15 @@ class WordIds:
         for token, i in spec["model"]["vocab"].items():
             if token not in special:
                 ranks[bytes(byte[c] for c in token.removesuffix(end)) + self.END_OF_WORD * token.endswith(end)] = i
-        self.merge = tiktoken.Encoding(os.path.basename(path), pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+        self.merge = tiktoken.Encoding(os.path.basename(path), pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
         self.pieces, self.slow = load_merges(path), Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
     def ids_of(self, word: str) -> list[int]:
         if word.isascii() and word.isalpha():
             return self.merge(word.lower().encode() + self.END_OF_WORD)
+        if word.isascii() and not self.pieces.special.search(word):
+            return [i for piece in self.PLAIN.findall(word.lower()) for i in self.merge(piece.encode() + self.END_OF_WORD)]
         if self.pieces.special.search(word):
             return self.slow.encode(word, add_special_tokens=False).ids
         return [i for piece in self.pieces.pre_tokens(word)[1] for i in self.merge(piece.encode() + self.END_OF_WORD)]
@@ -77,10 +81,13 @@ class WordIds:
     def look_up(self, words: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
+        known, found = self.known, []
         for word in words:
-            if word not in self.known:
-                self.known[word] = array("I", self.ids_of(word)).tobytes()
-        return [self.known[word] for word in words]
+            ids = known.get(word)
+            if ids is None:
+                ids = known[word] = array("I", self.ids_of(word)).tobytes()
+            found.append(ids)
+        return found
 
 
 @functools.lru_cache(maxsize=2)
