@@ -96,7 +96,7 @@ def amount_fill(policy: LedgerPolicy, amount: Column, ttype: Column, close: Colu
     ).otherwise(amount)
 
 
-def _solve_rows(df: DataFrame, policy: LedgerPolicy, is_first: Column, p1_first: Column, prefix: str) -> DataFrame:
+def solve_rows(df: DataFrame, policy: LedgerPolicy, is_first: Column, p1_first: Column, prefix: str) -> DataFrame:
     """One full pass for rows whose two predecessors' raw values sit in ``<prefix>*`` columns.
 
     Replaces closing balance and amount and adds ``total_before``.
@@ -213,7 +213,7 @@ def rebuild_balances(
             "ranked": ((F.col(rank_base) if rank_base else F.lit(0)) + F.col("_offset") + F.col("_rn")).cast("int"),
         }
     )
-    rows = _solve_rows(rows, policy, F.col("ranked") == 1, F.col("ranked") == 2, "_")
+    rows = solve_rows(rows, policy, F.col("ranked") == 1, F.col("ranked") == 2, "_")
     return rows.select(*STANDARDISED_COLUMNS, "ranked", "total_before", *carry)
 
 
@@ -334,7 +334,7 @@ def _pass_on_ranked(
     rows = rows.withColumn("_run", F.floor(pos / F.lit(rank_bucket)).cast("long") + F.col("_shift"))
     w = Window.partitionBy("_wkey", "_wnull", "_run").orderBy("ranked")
     rows = rows.withColumns(_lags(w, "_")).where(F.col("_shift") == 0)
-    rows = _solve_rows(rows, policy, F.col("ranked") == 1, F.col("ranked") == 2, "_")
+    rows = solve_rows(rows, policy, F.col("ranked") == 1, F.col("ranked") == 2, "_")
     # Look-back rows may lack their own predecessors here; a known opening stays.
     rows = rows.withColumn("total_before", F.coalesce("_old_before", "total_before"))
     return rows.select(
