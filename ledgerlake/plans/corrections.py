@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.rekeyed import rekeyed
 from ledgerlake.operators.typos import follow, likely_meant
 from ledgerlake.plans import stages
 from ledgerlake.sources.storage import stored
+from ledgerlake.sources.tables import ledger_lines
 
 
 def correct_customers(rows: DataFrame) -> DataFrame:
@@ -36,3 +38,8 @@ def correct_customers(rows: DataFrame) -> DataFrame:
 def customer_typo_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every written customer of the ledger with the one it most likely misspells."""
     return correct_customers(stages.standardised(spark, tables_dir))
+
+
+def rekeyed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger lines that record the same transaction as another one, whatever their ids and files."""
+    return rekeyed(stages.spread(ledger_lines(spark, tables_dir)))

@@ -1,4 +1,7 @@
-"""Misspelt customers, against a comparison of all pairs. Phones and names are made up for the tests."""
+"""Misspelt customers against a comparison of all pairs, and planted copies of ledger lines.
+
+Phones, names and typing errors are made up for the tests.
+"""
 
 import random
 import re
@@ -6,8 +9,11 @@ from collections import Counter
 
 import pytest
 
+from ledgerlake.config import LEDGER_COLUMNS
+from ledgerlake.operators.rekeyed import rekeyed
 from ledgerlake.plans import stages
 from ledgerlake.plans.corrections import correct_customers
+from ledgerlake.sources.tables import ledger_lines
 
 
 def edits(a: str, b: str) -> int:
@@ -73,5 +79,31 @@ def test_ledger_customers(spark, data_root):
     check(stages.standardised(spark, f"{data_root}/sf0.001"))
 
 
-def test_no_rows(spark):
+def test_no_rows(spark, data_root):
+    assert rekeyed(ledger_lines(spark, f"{data_root}/sf0.001").limit(0)).isEmpty()
     assert correct_customers(spark.createDataFrame([], "customer_phone_number string, customer_name string")).isEmpty()
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_lines_typed_twice(spark, data_root, seed):
+    """A hundredth of the lines comes again with another id and a wrong character in two cells."""
+    rng, lines = random.Random(seed), ledger_lines(spark, f"{data_root}/sf0.01")
+    schema, rows = lines.schema, [r.asDict() for r in lines.collect()]
+    original = {}
+    for i, row in enumerate(rng.sample(rows, len(rows) // 100)):
+        copy = row | {"source_file": f"ledgers/again/2026/txn_{i % 7}.csv", "line_no": i + 2, "transaction_id": str(2_000_000_000 + i)}
+        for c in rng.sample([c for c in LEDGER_COLUMNS[1:] if row[c]], 2):
+            at = rng.randrange(len(row[c]))
+            copy[c] = row[c][:at] + rng.choice([x for x in ("0123456789" if row[c][at].isdigit() else "abcdefgh") if x != row[c][at]]) + row[c][at + 1:]
+        original[copy["source_file"], copy["line_no"]] = (row["source_file"], row["line_no"])
+        rows.append(copy)
+    found = rekeyed(spark.createDataFrame([tuple(r[c] for c in schema.names) for r in rows], schema)).collect()
+    group = {(r.source_file, r.line_no): (r.first_file, r.first_line) for r in found}
+    assert len(group) == len(found) and all(0.5 <= r.match_probability <= 1 for r in found)
+    together = [c for c, o in original.items() if c in group and group[c] == group.get(o)]
+    right = {line for c in together for line in (c, original[c])}
+    cells = {(r["source_file"], r["line_no"]): tuple(r[c] for c in LEDGER_COLUMNS) for r in rows}
+    equal = Counter((group[line], cells[line]) for line in group)
+    right |= {line for line in group if equal[group[line], cells[line]] > 1}
+    share = (len(together) / len(original), len(right) / len(found))
+    assert min(share) >= 0.9, share
