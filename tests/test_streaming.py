@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from ledger_rows import GOLDEN, GOLDEN_FILES, lines_df, write_landing
 from ledgerlake.config import LEDGER_COLUMNS, RECONSTRUCTED_COLUMNS
 from ledgerlake.operators.cleaning import standardize
@@ -167,3 +168,13 @@ def test_jobs_without_any_landed_file(spark, scratch):
     assert jobs.streaming_daily_profit(*args("a")).count() == 0
     assert jobs.rule_failures_by_arrival(*args("b")).count() == 0
     assert {r.status for r in jobs.incremental_refresh(*args("c")).collect()} == {"skipped"}
+
+
+@pytest.mark.parametrize("job", ["daily_profit_batch"])
+def test_a_micro_batch_is_recorded_once_at_its_end(spark, scratch, job):
+    store = BatchStore(spark, f"{scratch}/state")
+    raw = raw_from_landed_lines(lines_df(spark)).selectExpr("*", "timestamp'2024-01-08 00:00:00' AS arrived_at")
+    for batch_id in (0, 1):
+        getattr(jobs, job)(store)(raw, batch_id)
+        assert len(spark.read.parquet(f"{scratch}/state/_manifest").inputFiles()) == batch_id + 1
+    assert BatchStore(spark, f"{scratch}/state").committed() == 1
