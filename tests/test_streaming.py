@@ -170,7 +170,7 @@ def test_jobs_without_any_landed_file(spark, scratch):
     assert {r.status for r in jobs.incremental_refresh(*args("c")).collect()} == {"skipped"}
 
 
-@pytest.mark.parametrize("job", ["daily_profit_batch", "rule_failures_batch"])
+@pytest.mark.parametrize("job", ["daily_profit_batch", "rule_failures_batch", "refresh_batch"])
 def test_a_micro_batch_is_recorded_once_at_its_end(spark, scratch, job):
     store = BatchStore(spark, f"{scratch}/state")
     raw = raw_from_landed_lines(lines_df(spark)).selectExpr("*", "timestamp'2024-01-08 00:00:00' AS arrived_at")
