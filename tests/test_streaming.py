@@ -11,7 +11,7 @@ from ledgerlake.operators.shifts import branch_day_earnings
 from ledgerlake.plans.refresh import full_refresh
 from ledgerlake.sources.landed import raw_from_landed_files, raw_from_landed_lines
 from ledgerlake.streaming import jobs
-from ledgerlake.streaming.ingest import ingest_files
+from ledgerlake.streaming.ingest import ingest_files, raw_stream
 from ledgerlake.streaming.state import BatchStore, ledger_state
 
 
@@ -178,3 +178,13 @@ def test_a_micro_batch_is_recorded_once_at_its_end(spark, scratch, job):
         getattr(jobs, job)(store)(raw, batch_id)
         assert len(spark.read.parquet(f"{scratch}/state/_manifest").inputFiles()) == batch_id + 1
     assert BatchStore(spark, f"{scratch}/state").committed() == 1
+
+
+def test_landed_files_are_not_looked_up_one_by_one(spark, scratch):
+    os.makedirs(f"{scratch}/ledgers/a/2024")
+    for i in range(40):  # Spark starts a job for the lookup of more than 32 paths
+        with open(f"{scratch}/ledgers/a/2024/txn_{i}.csv", "w", encoding="utf-8") as f:
+            f.write(",".join(LEDGER_COLUMNS) + "\n")
+    spark.sparkContext.setJobGroup("file-lookup", "")
+    raw_stream(spark, scratch)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("file-lookup")
