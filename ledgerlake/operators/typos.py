@@ -22,8 +22,9 @@ from ledgerlake.config import CUSTOMER_PHONE_PATTERN
 from ledgerlake.sources.storage import stored
 
 MOST_EDITS = 2
-# Valid phones have 11 digits; others reach them only from these lengths.
-_PHONE_LENGTHS = (9, 13)
+# Digits of a valid phone; others reach one only from these lengths.
+_VALID_LENGTH = 11
+_PHONE_LENGTHS = (_VALID_LENGTH - MOST_EDITS, _VALID_LENGTH + MOST_EDITS)
 
 _FEWER_DIGITS = {
     0: "array(phone)",
@@ -36,16 +37,23 @@ _HALVES = """flatten(transform(array(length(name) div 2, (length(name) + 1) div
              array(concat('<', left(name, n)), concat('>', right(name, n)))))"""
 _PARTS = """transform(sequence(0, 2), i -> xxhash64('parts', phone, length(name), i,
             substr(name, length(name) * i div 3 + 1, length(name) * (i + 1) div 3 - length(name) * i div 3)))"""
+# Two edits that change a name's length by d move a part by 0 to d places, or by one place either way if d is 0.
 _PARTS_ELSEWHERE = """flatten(transform(sequence(greatest(length(name) - 2, 0), length(name) + 2), n ->
-                      flatten(transform(sequence(0, 2), i -> transform(sequence(-2, 2), moved -> xxhash64('parts', phone, n, i,
+                      flatten(transform(sequence(0, 2), i -> transform(if(n = length(name), sequence(-1, 1), sequence(0, length(name) - n)),
+                      moved -> xxhash64('parts', phone, n, i,
                       substr(name, greatest(n * i div 3 + moved, 0) + 1, n * (i + 1) div 3 - n * i div 3)))))))"""
 
 
-def _keys(parts: str) -> Column:
-    """A customer's keys of all three cases, as hashes."""
+def _keys(parts: str, wrong: bool = False) -> Column:
+    """A customer's keys of all three cases, as hashes.
+
+    Valid phones have all keys. A ``wrong`` one as long as these meets each of them
+    with all digits removed that a case allows, so it needs no other keys.
+    """
     up_to = lambda n: "concat(" + ", ".join(_FEWER_DIGITS[k] for k in range(n + 1)) + ")"
-    equal_names = f"transform({up_to(2)}, p -> xxhash64('name', p, name))"
-    one_each = f"flatten(transform({up_to(1)}, p -> transform({_HALVES}, half -> xxhash64('half', p, half))))"
+    phones = lambda n: f"if(length(phone) = {_VALID_LENGTH}, {_FEWER_DIGITS[n]}, {up_to(n)})" if wrong else up_to(n)
+    equal_names = f"transform({phones(2)}, p -> xxhash64('name', p, name))"
+    one_each = f"flatten(transform({phones(1)}, p -> transform({_HALVES}, half -> xxhash64('half', p, half))))"
     return F.explode(F.array_distinct(F.expr(f"concat({equal_names}, {one_each}, {parts})")))
 
 
@@ -57,8 +65,9 @@ def likely_meant(customers: DataFrame) -> DataFrame:
     the one with most rows, then the smallest phone and name. Others have no row.
     """
     near = customers.where(F.length("phone").between(*_PHONE_LENGTHS))
-    wrong = near.select("id", "row_count", _keys(_PARTS_ELSEWHERE).alias("key"))
-    right = near.where(F.col("phone").rlike(CUSTOMER_PHONE_PATTERN)).select(
+    wrong = near.select("id", "row_count", _keys(_PARTS_ELSEWHERE, wrong=True).alias("key"))
+    # Customers of a single row have no more rows than any other.
+    right = near.where(F.col("phone").rlike(CUSTOMER_PHONE_PATTERN) & (F.col("row_count") > 1)).select(
         F.col("id").alias("meant"), F.col("row_count").alias("meant_rows"), _keys(_PARTS).alias("key"))
     pairs = wrong.join(right, "key").where("meant_rows > row_count").select("id", "meant").distinct()
     other = customers.select([F.col(c).alias("meant" if c == "id" else "meant_" + c) for c in customers.columns])

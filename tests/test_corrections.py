@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 
 from ledgerlake.config import LEDGER_COLUMNS
+from ledgerlake.operators import typos
 from ledgerlake.operators.rekeyed import rekeyed
 from ledgerlake.plans import stages
 from ledgerlake.plans.corrections import correct_customers
@@ -107,3 +108,8 @@ def test_lines_typed_twice(spark, data_root, seed):
     right |= {line for line in group if equal[group[line], cells[line]] > 1}
     share = (len(together) / len(original), len(right) / len(found))
     assert min(share) >= 0.9, share
+
+
+def test_customers_meet_on_few_keys(spark):
+    one = spark.sql("SELECT '01012345678' AS phone, 'abcdefghijklmnop' AS name")
+    assert one.select(typos._keys(typos._PARTS_ELSEWHERE, wrong=True)).count() < 130
