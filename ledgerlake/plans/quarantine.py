@@ -7,7 +7,7 @@ its file and typed in again.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.config import (
@@ -15,6 +15,7 @@ from ledgerlake.config import (
     MONEY,
     R1_STANDARDISED,
     R2_RECONSTRUCTED,
+    R8_FACT_TRANSACTIONS,
     R9_FACT_DAILY,
     R10_SHIFT_BALANCED,
     RAW_COLUMNS,
@@ -23,7 +24,7 @@ from ledgerlake.config import (
 from ledgerlake.operators.cleaning import standardize
 from ledgerlake.operators.facts import FACT_DAILY_COLUMNS, fact_branch_daily
 from ledgerlake.operators.ledger import reconstruct
-from ledgerlake.operators.quality import passes
+from ledgerlake.operators.quality import expect_or_drop, passes
 from ledgerlake.plans import stages
 from ledgerlake.plans.gold import gold_tables
 from ledgerlake.sources.storage import new_folder, stored, temporary_tables
@@ -42,15 +43,20 @@ def broken_rules(rules: dict[str, str]) -> Column:
 def split_repeats(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row of each group that is equal in all file columns, from its first file, and the remaining ones.
 
+    Only lines that share a hash are compared, so that all others are moved once at most.
     Equal lines of one file are counted before rows meet, so a line repeated many
     times does not fill a task.
     """
-    lines = raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    keyed = raw.select(*RAW_COLUMNS, F.xxhash64(*LEDGER_COLUMNS).alias("_hash"))
+    shared = keyed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_sharing")).where("_sharing > 1")
+    keyed = stored(keyed.join(shared, "_hash", "left"), "hashed-lines")
+    lines = keyed.where("_sharing IS NOT NULL").groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
     nth = F.row_number().over(Window.partitionBy(*LEDGER_COLUMNS).orderBy("source_file"))
     lines = stored(lines.withColumn("_nth", nth), "distinct-lines")
     more = F.col("_copies") - (F.col("_nth") == 1).cast("int")
     rest = lines.withColumn("_more", more).where("_more > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_more"))))
-    return lines.where("_nth = 1").select(*RAW_COLUMNS), rest.select(*RAW_COLUMNS)
+    first = keyed.where("_sharing IS NULL").select(*RAW_COLUMNS).unionByName(lines.where("_nth = 1").select(*RAW_COLUMNS))
+    return first, rest.select(*RAW_COLUMNS)
 
 
 def repaired_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -111,9 +117,10 @@ def publish_good_rows(raw: DataFrame, output: str) -> DataFrame:
             made = getattr(gold, before).count()
             published[table] = publish("gold", table, getattr(gold, after))
             counts.append((table, published[table].count(), made - published[table].count()))
-        made = gold.fact_transactions_pre().count()
-        fact = publish("gold", "fact_transactions", gold.fact_transactions())
-        counts.append(("fact_transactions", fact.count(), made - fact.count()))
+        made = Observation()  # counted while the fact is written, which needs its joins only once
+        fact = gold.fact_transactions_pre().observe(made, F.count(F.lit(1)).alias("rows"))
+        published_rows = publish("gold", "fact_transactions", expect_or_drop(fact, R8_FACT_TRANSACTIONS)).count()
+        counts.append(("fact_transactions", published_rows, made.get["rows"] - published_rows))
 
         shifts = stored(judged_shifts(judged, published["dim_branch"], published["dim_date"]), "judged-shifts")
         daily = publish("gold", "fact_branch_daily_profit", shifts.where(kept).select(*FACT_DAILY_COLUMNS))

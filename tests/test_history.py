@@ -74,3 +74,11 @@ def test_segments_change_on_the_day_the_threshold_is_reached(spark):
     ledger = ledger.withColumn("date", F.make_date(F.lit(2024), F.lit(1), "day"))
     got = {(r[0], r[3]): (r.valid_from.day, r.valid_to and r.valid_to.day, r.row_count) for r in history.segment_periods(ledger, 3).collect()}
     assert got == {("p", "Normal"): (1, 2, 2), ("p", "VIP"): (3, None, 3), ("q", "Normal"): (2, None, 1)}
+
+
+def test_lines_without_an_equal_one_are_not_compared(spark, monkeypatch):
+    written = {}
+    monkeypatch.setattr(quarantine, "stored", lambda df, name: written.setdefault(name, df.localCheckpoint()))
+    raw = raw_from_landed_lines(lines_df(spark))
+    first, repeats = quarantine.split_repeats(raw)
+    assert (first.count(), repeats.count(), written["distinct-lines"].count()) == (raw.count(), 0, 0)
