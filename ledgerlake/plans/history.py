@@ -16,6 +16,19 @@ from ledgerlake.sources.versions import KEEP, history, publish_version
 EARNINGS = "branch_day_earnings"
 
 
+def without_unused_text(rows: DataFrame) -> DataFrame:
+    """Standardised rows with customers and files only where the ledger's order may need them.
+
+    They decide the order of a wallet's rows that have the same id or none, and no
+    balance or fee. Left out elsewhere, they are not moved each time a ledger is rebuilt.
+    """
+    rows = rows.withColumn("_place", F.xxhash64("myphone", "transaction_id"))
+    tied = rows.groupBy("_place").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    needed = F.col("_rows").isNotNull() | F.col("transaction_id").isNull()
+    text = {c: F.when(needed, F.col(c)) for c in ("customer_phone_number", "customer_name", "source_file")}
+    return rows.join(tied, "_place", "left").withColumns(text).drop("_place", "_rows")
+
+
 def earnings_version_history(spark: SparkSession, tables_dir: str, output: str | None = None, *, keep: int = KEEP) -> DataFrame:
     """Publish the daily earnings as known at the end of each year of arrivals, and list all versions.
 
@@ -26,7 +39,7 @@ def earnings_version_history(spark: SparkSession, tables_dir: str, output: str |
     output = output or new_folder(spark, "earnings")
     arrivals = landing_files(spark, tables_dir).select(F.col("path").alias("source_file"), F.year("arrived_at").alias("arrival_year"))
     with temporary_tables(spark):
-        rows = stored(stages.standardised(spark, tables_dir).join(arrivals, "source_file"), "arrived-rows")
+        rows = stored(without_unused_text(stages.standardised(spark, tables_dir).join(arrivals, "source_file")), "arrived-rows")
         for year, in arrivals.select("arrival_year").distinct().orderBy("arrival_year").collect():
             arrived = F.col("arrival_year") <= year
             facts = {"arrival_year": str(year), "files": str(arrivals.where(arrived).count())}

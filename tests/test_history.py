@@ -82,3 +82,11 @@ def test_lines_without_an_equal_one_are_not_compared(spark, monkeypatch):
     raw = raw_from_landed_lines(lines_df(spark))
     first, repeats = quarantine.split_repeats(raw)
     assert (first.count(), repeats.count(), written["distinct-lines"].count()) == (raw.count(), 0, 0)
+
+
+def test_only_rows_that_share_an_id_keep_the_text_that_orders_them(spark):
+    rows = spark.createDataFrame(
+        [("w", 1, "p", "n", "f"), ("w", 2, "p", "n", "f"), ("w", 2, "q", "n", "f"), ("w", None, "p", "n", "f")],
+        "myphone string, transaction_id int, customer_phone_number string, customer_name string, source_file string")
+    got = history.without_unused_text(rows).groupBy("transaction_id").agg({"customer_phone_number": "count", "source_file": "count"})
+    assert {tuple(r) for r in got.collect()} == {(1, 0, 0), (2, 2, 2), (None, 1, 1)}
