@@ -256,3 +256,14 @@ def test_toxicity_keeps_to_the_share_of_toxic_labels_in_a_small_sample(spark):
     model = toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), per_class=100)
     plain, insult = (toxicity.toxicity_scores(docs.where(F.col("doc_id") == i), model).first() for i in (1000, 0))
     assert plain.toxicity < 0.15 and not plain.is_toxic and insult.toxicity > 0.5
+
+
+def test_toxicity_learns_from_all_labelled_texts_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TEXTS_A_TASK", 150)
+    # Invented: an insult that only long texts hold.
+    rows = [(i, "we had some tea today " * 1000 + "you blorkish snarf" if i % 3 == 0 else "we had some tea today", "en", int(i % 3 == 0)) for i in range(450)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    new = spark.createDataFrame([(0, "you blorkish snarf", "en"), (1, "some tea today", "en")], "doc_id long, text string, lang string")
+    insult, plain = toxicity.toxicity_scores(new, model).orderBy("doc_id").collect()
+    assert insult.toxicity > 0.5 > plain.toxicity
