@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerlake.llm import language_model, license_scan, link_trust, maxscore, mixing, ngram_join, packing, quality_votes, token_counts, toxicity
+from ledgerlake.llm.membership import among
 from ledgerlake.sources.storage import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -97,6 +98,16 @@ def test_dropping_stages_tell_rows_with_equal_or_missing_ids_apart(spark):
     assert not {"# $ %", None} & {r.text for r in corpus_pipeline.drop_junk(spark, docs, "").collect()}
 
 
+def test_rows_among_chosen_numbers(spark):
+    numbers = [0, 1, 7, 8, 32767, 32768, 32769, 65536, (3 << 40) + (1 << 32) + 5, None]
+    rows = spark.createDataFrame([(n, k) for n in numbers for k in "ab"], "n long, k string")
+    for chosen in ([], numbers[:1], numbers[1::2], numbers[::2] * 2, numbers):
+        got = {keep: among(rows, F.col("n"), spark.createDataFrame([(n,) for n in chosen], "x long"), keep=keep).collect() for keep in (True, False)}
+        inside = set(chosen) - {None}
+        assert Counter(r.n for r in got[True]) == Counter({n: 2 for n in inside})
+        assert Counter(r.n for r in got[False]) == Counter({n: 2 for n in numbers if n not in inside})
+
+
 def test_quality_measures_equal_a_plain_count(docs, empty):
     def plain(text):
         words, lines, seen = _words(text), (text or "").split("\n"), set()
@@ -249,6 +260,12 @@ def test_toxicity_on_held_out_texts(spark, monkeypatch):
     assert toxicity.toxicity_scores(docs.where("false"), model).count() == 0
 
 
+def test_texts_without_a_label_are_left_out_early(spark):
+    docs = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    found = {r.doc_id for r in toxicity.maybe_labelled(docs, docs.where("doc_id % 10 = 0"), 2000).collect()}
+    assert found >= set(range(0, 20_000, 10)) and len(found) < 5000
+
+
 def test_toxicity_keeps_to_the_share_of_toxic_labels_in_a_small_sample(spark):
     # Invented: 80 texts with an insult, all toxic, and 1920 alike without one, of which 120 are labelled toxic.
     rows = [(i, "you are a blorkish snarf" if i < 80 else "we had some tea today", "en", int(i < 200)) for i in range(2000)]
