@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import mixing, ngram_join, packing, quality_votes, toxicity
+from ledgerlake.llm.membership import among
 from ledgerlake.sources.storage import stored, written_place
 from ledgerlake.sources.tables import load_table
 
@@ -26,7 +27,7 @@ def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> Dat
     """
     rows = docs.withColumn("row_place", written_place())
     out = rejected(rows.withColumn("doc_id", F.col("row_place")).drop("row_place")).select(F.col("doc_id").alias("row_place"))
-    return rows.join(out, "row_place", "left_anti").select(*docs.columns)
+    return among(rows, F.col("row_place"), out, keep=False).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

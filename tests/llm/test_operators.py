@@ -98,6 +98,19 @@ def test_dropping_stages_tell_rows_with_equal_or_missing_ids_apart(spark):
     assert not {"# $ %", None} & {r.text for r in corpus_pipeline.drop_junk(spark, docs, "").collect()}
 
 
+def test_dropping_stages_do_not_shuffle_texts(spark):
+    docs = stored(spark.range(1000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text")), "documents")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if many rows were rejected
+    try:
+        left = corpus_pipeline._without(docs, lambda rows: rows.where("text LIKE '%7'"))
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert sorted(int(r.text) for r in left.collect()) == [i for i in range(1000) if i % 10 != 7]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_rows_among_chosen_numbers(spark):
     numbers = [0, 1, 7, 8, 32767, 32768, 32769, 65536, (3 << 40) + (1 << 32) + 5, None]
     rows = spark.createDataFrame([(n, k) for n in numbers for k in "ab"], "n long, k string")
