@@ -16,7 +16,7 @@ from ledgerlake.config import LANDING_PATTERN
 from ledgerlake.operators.cleaning import standardize
 from ledgerlake.operators.keys import ordinal_keys
 from ledgerlake.sources.storage import stored, temporary_tables
-from ledgerlake.streaming.ingest import raw_stream
+from ledgerlake.streaming.ingest import raw_stream, run_available
 from ledgerlake.streaming.state import BatchStore
 
 # The columns whose values each dimension keys, in order.
@@ -100,7 +100,8 @@ def stable_dimension_keys(
     store = BatchStore(spark, state_root)
     stream = raw_stream(spark, landing_root, pattern, max_files_per_trigger=max_files_per_trigger,
                         relative_paths=relative_paths, with_arrival=True)
-    query = stream.writeStream.foreachBatch(keys_batch(store)).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    run_available(
+        spark, stream.writeStream.foreachBatch(keys_batch(store)).option("checkpointLocation", checkpoint)
+    )
     keys = store.read_appended(REGISTRY, store.committed())
     return keys if keys is not None else spark.createDataFrame([], KEYS_SCHEMA)

@@ -70,6 +70,23 @@ def test_ingest_takes_each_file_once_across_restarts(spark, scratch):
     assert got.select("source_file").distinct().count() == 3
 
 
+def test_ingest_deals_the_large_files_of_a_batch_to_different_tasks(spark, scratch):
+    root, raw, ckpt = f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/ckpt"
+    os.makedirs(f"{root}/ledgers/east/2024")
+    # Made-up lines: four files of about 400 KB among twelve of one line each.
+    line = "7,receive,100.00,01011111111,Amal,100.00,2024-01-07 09:00:00,5.00,01000000001,East,1000.00,false\n"
+    for day in range(1, 17):
+        with open(f"{root}/ledgers/east/2024/txn_2024-01-{day:02d}.csv", "w") as fh:
+            fh.write(",".join(LEDGER_COLUMNS) + "\n" + line * (4000 if day <= 4 else 1))
+    key = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(key)
+    ingest_files(spark, root, raw, ckpt, max_files_per_trigger=100, relative_paths=True)
+    assert spark.conf.get(key) == before
+    got = spark.read.parquet(raw)
+    assert got.count() == 4 * 4000 + 12
+    assert got.where("day <= 4").select("_metadata.file_path").distinct().count() == 4
+
+
 def test_late_row_inside_a_long_ledger_rebuilds_only_its_tail(spark, scratch):
     # A made-up wallet; id 5 is keyed late into a re-entry file.
     rows = [
